@@ -21,7 +21,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
@@ -44,6 +44,8 @@ def _norm(v):
 
 
 def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if a in (None, "NaN") and b in (None, "NaN"):
+        return True
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b) if a is not None and b is not None else a is b
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
