@@ -31,14 +31,16 @@ def tidy_lines(raw: DataFrame) -> DataFrame:
     as its first day) and ``drop_reason`` (null for kept lines).
     """
     lines = raw.dropDuplicates(["upload_id", "row_index"])
+    # Files read from sheets may also mark a total line in their date column.
+    date_total = F.col("date_total") if "date_total" in raw.columns else F.lit(False)
     tidied = lines.select(
-        "upload_id", "row_index", "work_date",
+        "upload_id", "row_index", "work_date", date_total.alias("date_total"),
         *[tidy(c).alias(c) for c in TEXT_FIELDS],
         coerce_hours("hours").alias("hours"),
         F.col("hours").alias("hours_raw"),
     )
     lower = {c: F.lower(F.col(c)) for c in ("month", "client", "product", "task", "notes")}
-    is_total = ((lower["month"] == "total") | (lower["client"] == "total")
+    is_total = (F.col("date_total") | (lower["month"] == "total") | (lower["client"] == "total")
                 | (lower["client"].contains("total") & lower["product"].contains("total")
                    & lower["task"].contains("total") & lower["notes"].contains("total")))
     tidied = tidied.withColumn("month_date", F.when(F.col("work_date").isNull(), month_start("month")))
