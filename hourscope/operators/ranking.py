@@ -5,7 +5,8 @@ order.  A window partitioned by the group would sort a hot group in a single
 task; instead the rows are range-partitioned by (group, order) with a global
 sort, so a hot group is split over many tasks.  Each task's rows of a group
 are contiguous in the order, so a small table of per-task counts gives every
-task its starting offset.
+task its starting offset.  The positioned rows are checkpointed, so the counts
+and the rows always describe the same split, even if a task is rerun.
 
 ``top_within`` keeps the first ``k`` rows per group with ``row_number``;
 Spark plans the ``<= k`` filter as a partial per-task limit before the
@@ -17,11 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourscope.session import cut_lineage
+
 
 def positions_within(df: DataFrame, group: list[str], order: list[Column], out: str = "position") -> DataFrame:
     ordered = df.sort(*[F.col(g) for g in group], *order)
     local = (ordered.withColumn("_pid", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    # Task ids and in-task positions depend on how the sorted data was split, so the
+    # positioned rows are materialised once and both the counts and the rows read that copy.
+    local = cut_lineage(local)
     counts = local.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))

@@ -30,6 +30,7 @@ from hourscope.operators.peers import with_peer_comparison
 from hourscope.operators.streaks import (
     with_exact8_streak, with_over9_streak, with_overtime_streak, with_weekend_frequency,
 )
+from hourscope.session import cut_lineage
 from hourscope.operators.zscores import (
     department_day_stats, department_entry_stats, employee_entry_stats, entry_zscore_column,
     with_daily_zscore, with_period_zscores,
@@ -37,7 +38,11 @@ from hourscope.operators.zscores import (
 
 
 def day_features(entries: DataFrame) -> DataFrame:
-    """Every employee-day feature: totals, streaks, z-scores, peers, trend, burnout, headcount."""
+    """Every employee-day feature: totals, streaks, z-scores, peers, trend, burnout, headcount.
+
+    The day-grain table is checkpointed once its windows are computed: it is
+    read by four aggregates and a join, and is far smaller than the entries.
+    """
     daily = daily_rollup(entries)
     daily = with_period_totals(daily)
     daily = with_overtime_streak(daily)
@@ -51,7 +56,7 @@ def day_features(entries: DataFrame) -> DataFrame:
     dz = F.when(F.col("dept_std_daily_hours").isNotNull() & (F.col("dept_std_daily_hours") != 0),
                 (F.col("daily_total_hours") - F.col("dept_mean_daily_hours")) / F.col("dept_std_daily_hours"))
     daily = daily.withColumn("dept_z_score_daily", F.coalesce(dz, F.lit(0.0)))
-    daily = with_peer_comparison(daily)
+    daily = cut_lineage(with_peer_comparison(daily))
     trend = weekly_trend(daily)
     burnout = burnout_months(daily).select(*EMP, "year_month", "burnout_pattern")
     heads = date_headcount(entries).select("upload_id", "work_date", F.col("headcount").alias("date_headcount"))
@@ -77,8 +82,13 @@ DAY_FEATURE_COLUMNS = [
 
 
 def entry_features(entries: DataFrame) -> DataFrame:
-    """One row per clean entry with every feature the detectors and rules read."""
-    days = day_features(entries).select(*DAY, *DAY_FEATURE_COLUMNS)
+    """One row per clean entry with every feature the detectors and rules read.
+
+    The clean entries are checkpointed first: they feed the day rollup, four
+    grouped statistics and the final join.
+    """
+    entries = cut_lineage(entries)
+    days = cut_lineage(day_features(entries).select(*DAY, *DAY_FEATURE_COLUMNS))
     claims = claim_counts(entries).join(days, DAY, "left")
     out = entries.join(claims, CLAIM, "left")
     out = out.join(department_entry_stats(entries), ["upload_id", "department"], "left")

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Local mode runs every task inside the driver JVM; on a cluster this is set by the launcher.
+    "spark.driver.memory": "16g",
 }
 
 
