@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourscope.functions.catalogue import APPROVED_COMMENTS, FLAGGED_COMMENTS
-from hourscope.operators import detectors
+from hourscope.operators import detectors, forest, reviewer
+from hourscope.operators.reviewer import label_column
 from hourscope.operators.neighbors import knn
 from hourscope.plans.features import entry_features
 from hourscope.plans.workload import load_clean_entries
@@ -67,13 +67,41 @@ def zscore_signal(spark: SparkSession, data_dir: str) -> DataFrame:
                         "zscore_norm")
 
 
-def label_column(comment: str = "reviewer_comment") -> F.Column:
-    """0 for an approving comment, 1 for a flagging one, null otherwise (whole text, case ignored)."""
-    text = F.lower(F.trim(F.regexp_replace(F.coalesce(F.col(comment), F.lit("")), r"(?U)\s+", " ")))
-    return (F.when(text.isin(*APPROVED_COMMENTS), F.lit(0))
-            .when(text.isin(*FLAGGED_COMMENTS), F.lit(1))).cast("int")
-
-
 def reviewer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = load_clean_entries(spark, data_dir)
     return entries.select("upload_id", "row_index", label_column().alias("label"))
+
+
+def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry features with reviewer labels and target encodings, checkpointed."""
+    feats = entry_features(load_clean_entries(spark, data_dir)).withColumn("label", label_column())
+    cols = [c for c in reviewer.REVIEWER_FEATURES if not c.endswith("_enc")]
+    base = feats.select("upload_id", "row_index", "label", *reviewer.ENCODED_FIELDS, *cols)
+    return cut_lineage(reviewer.target_encode(base))
+
+
+def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = load_clean_entries(spark, data_dir).withColumn("label", label_column())
+    out = reviewer.target_encode(entries)
+    return out.select("upload_id", "row_index", *[f"{c}_enc" for c in reviewer.ENCODED_FIELDS])
+
+
+def reviewer_model_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    entries = load_clean_entries(spark, data_dir).withColumn("label", label_column())
+    return reviewer.model_select(entries)
+
+
+def reviewer_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced logistic regression per upload whose labels select it; every entry scored."""
+    feats = labelled_features(spark, data_dir)
+    kinds = reviewer.model_select(feats).filter(F.col("model_kind") == "logistic_regression").select("upload_id")
+    rows = cut_lineage(reviewer.design_matrix(feats.join(kinds, "upload_id", "left_semi")))
+    beta = reviewer.fit_logistic(rows)
+    return reviewer.score_logistic(rows, beta)
+
+
+def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Isolation-forest anomaly score and flag per entry over nine workload features, fitted per upload."""
+    pts = cut_lineage(detectors.points(feature_table(spark, data_dir, detectors.FOREST_FEATURES),
+                                       detectors.FOREST_FEATURES))
+    return forest.isolation_forest(pts)
