@@ -77,7 +77,7 @@ def exact_hours_sum(c) -> Column:
 def fixed(c, digits: int) -> Column:
     """Fixed-point text with ``digits`` decimals, half-even, no grouping commas."""
     pattern = "0" if digits == 0 else "0." + "0" * digits
-    return F.format_number(col_of(c).cast("double"), pattern)
+    return F.call_function("format_number", col_of(c).cast("double"), F.lit(pattern))
 
 
 def round_half_even(c, digits: int) -> Column:

@@ -105,3 +105,11 @@ def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = cut_lineage(detectors.points(feature_table(spark, data_dir, detectors.FOREST_FEATURES),
                                        detectors.FOREST_FEATURES))
     return forest.isolation_forest(pts)
+
+
+def reviewer_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label spreading per upload whose labels select it (few flagged labels); every entry scored."""
+    feats = labelled_features(spark, data_dir)
+    kinds = reviewer.model_select(feats).filter(F.col("model_kind") == "label_spreading").select("upload_id")
+    rows = cut_lineage(reviewer.design_matrix(feats.join(kinds, "upload_id", "left_semi")))
+    return reviewer.label_spreading(rows)
