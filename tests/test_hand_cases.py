@@ -24,7 +24,7 @@ def _write(spark, folder, rows):
 
 
 def _row(emp, day, hours, task="work", client="c", upload=1, dep="Ops", month=""):
-    return (upload, dep, emp, month, day, client, task, hours)
+    return (upload, dep, emp, month, day, client, task, float(hours))
 
 
 @pytest.fixture()
@@ -41,7 +41,8 @@ def test_day_limits(spark, day_limits):
     assert got["E1"] == ["R05"] and got["E2"] == ["R05"]
     assert got["E3"] == ["R04"] and got["E4"] == ["R04"]
     assert got["E5"] == ["R03"] and got["E6"] == ["R03"]
-    assert got["E7"] == ["R02", "R03"]
+    # The 24.25 h day is one entry, so the entry rule R01 fires with the day rules.
+    assert got["E7"] == ["R01", "R02", "R03"]
 
 
 def test_streaks_over_weekends(spark, workdir):
