@@ -147,7 +147,8 @@ def fit_logistic(rows: DataFrame, max_iter: int = 30, tol: float = 1e-9) -> Data
         new = summed.join(beta, "upload_id").groupBy("upload_id").applyInPandas(_newton_step, step_schema)
         new = cut_lineage(new)
         beta = new.select("upload_id", "beta")
-        if new.agg(F.max("change")).first()[0] < tol:
+        change = new.agg(F.max("change")).first()[0]
+        if change is None or change < tol:
             break
     return beta
 
