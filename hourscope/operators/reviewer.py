@@ -219,3 +219,45 @@ def label_spreading(rows: DataFrame, k: int = SPREAD_NEIGHBOURS, rounds: int = S
     proba = F.when(F.col("_kw") > 0, F.col("_kp") / F.col("_kw")).otherwise(F.lit(0.5))
     return pts.select("upload_id", "row_index").join(pred, ["upload_id", "row_index"], "left").select(
         "upload_id", "row_index", F.coalesce(proba, F.lit(0.5)).alias("reviewer_proba"))
+
+
+def save_model(encoded: DataFrame, upload_id: int, path: str, cols: list[str] = REVIEWER_FEATURES) -> None:
+    """Fit logistic regression on one upload and save encoders, scaler and coefficients as Parquet tables."""
+    train = encoded.filter(F.col("upload_id") == upload_id)
+    vals = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols}
+    scaler = train.agg(F.array(*[F.struct(F.lit(c).alias("feature"), F.avg(v).alias("mean"),
+                                          F.stddev_pop(v).alias("sd")) for c, v in vals.items()]).alias("s"))
+    scaler = scaler.select(F.inline("s")).withColumn(
+        "sd", F.when(F.col("sd").isNull() | (F.col("sd") == 0), F.lit(1.0)).otherwise(F.col("sd")))
+    labelled = train.filter(F.col("label").isNotNull())
+    prior = labelled.agg(F.avg("label")).first()[0]
+    prior = 0.5 if prior is None else float(prior)
+    encoders = None
+    for f in ENCODED_FIELDS:
+        e = labelled.groupBy(F.lower(F.col(f)).alias("value")).agg(
+            ((F.sum("label") + SMOOTHING * prior) / (F.count(F.lit(1)) + SMOOTHING)).alias("enc")
+        ).withColumn("field", F.lit(f))
+        encoders = e if encoders is None else encoders.unionByName(e)
+    rows = design_matrix(train, cols)
+    beta = fit_logistic(rows).select("beta")
+    scaler.write.mode("overwrite").parquet(f"{path}/scaler")
+    encoders.write.mode("overwrite").parquet(f"{path}/encoders")
+    beta.withColumn("prior", F.lit(prior)).withColumn("trained_on", F.lit(upload_id).cast("long")) \
+        .write.mode("overwrite").parquet(f"{path}/model")
+
+
+def score_saved(features: DataFrame, path: str, cols: list[str] = REVIEWER_FEATURES) -> DataFrame:
+    """Score entries with saved encoders, scaler and coefficients (no refitting)."""
+    spark = features.sparkSession
+    model = spark.read.parquet(f"{path}/model").first()
+    encoders = spark.read.parquet(f"{path}/encoders")
+    scaler = {r.feature: (r.mean, r.sd) for r in spark.read.parquet(f"{path}/scaler").collect()}
+    out = features
+    for f in ENCODED_FIELDS:
+        e = encoders.filter(F.col("field") == f).select(F.col("value").alias(f"_{f}_v"), F.col("enc").alias(f"_{f}_e"))
+        out = out.join(e, F.lower(F.col(f)) == F.col(f"_{f}_v"), "left").withColumn(
+            f"{f}_enc", F.coalesce(F.col(f"_{f}_e"), F.lit(model.prior))).drop(f"_{f}_v", f"_{f}_e")
+    z = [(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - scaler[c][0]) / scaler[c][1] for c in cols]
+    eta = sum((zi * float(b) for zi, b in zip(z, model.beta[:-1])), F.lit(float(model.beta[-1])))
+    return out.select("upload_id", "row_index", (1.0 / (1.0 + F.exp(-eta))).alias("reviewer_proba"),
+                      F.lit(model.trained_on).alias("model_upload_id"))

@@ -113,3 +113,30 @@ def reviewer_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = reviewer.model_select(feats).filter(F.col("model_kind") == "label_spreading").select("upload_id")
     rows = cut_lineage(reviewer.design_matrix(feats.join(kinds, "upload_id", "left_semi")))
     return reviewer.label_spreading(rows)
+
+
+def reviewer_model_reuse(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the reviewer model once (on the lowest upload whose labels support logistic regression),
+    save it, and score every other upload with the saved encoders, scaler and coefficients.
+
+    When ``model_dir`` already holds a model it is reused as is; nothing is retrained.
+    """
+    import os
+
+    from hourscope.session import scratch_path
+
+    model_dir = model_dir or scratch_path(spark, "reviewer-model")
+    feats = entry_features(load_clean_entries(spark, data_dir)).withColumn("label", label_column())
+    cols = [c for c in reviewer.REVIEWER_FEATURES if not c.endswith("_enc")]
+    base = cut_lineage(feats.select("upload_id", "row_index", "label", *reviewer.ENCODED_FIELDS, *cols))
+    if not os.path.exists(f"{model_dir}/model"):
+        kinds = reviewer.model_select(base)
+        first = kinds.filter(F.col("model_kind") == "logistic_regression").agg(F.min("upload_id")).first()[0]
+        if first is None:
+            return spark.createDataFrame([], "upload_id long, row_index long, reviewer_proba double, "
+                                             "model_upload_id long")
+        encoded = reviewer.target_encode(base.filter(F.col("upload_id") == first))
+        reviewer.save_model(encoded, first, model_dir)
+    scored = reviewer.score_saved(base, model_dir)
+    trained = scored.select("model_upload_id").first()
+    return scored if trained is None else scored.filter(F.col("upload_id") != F.col("model_upload_id"))
