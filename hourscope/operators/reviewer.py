@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 
 from hourscope.functions.catalogue import APPROVED_COMMENTS, FLAGGED_COMMENTS
 from hourscope.operators.detectors import LOF_FEATURES, standard_scale
-from hourscope.session import cut_lineage
+from hourscope.session import cut_lineage, ship_package
 
 ENCODED_FIELDS = ["task", "client", "product", "department"]
 EXTRA_FEATURES = ["daily_unique_clients", "daily_unique_tasks", "daily_max_single_entry", "emp_mean_daily_hours",
@@ -128,6 +128,7 @@ def fit_logistic(rows: DataFrame, max_iter: int = 30, tol: float = 1e-9) -> Data
     half the squared norm of the coefficients (intercept excluded), with each
     row weighted ``m / (2 * class size)``.
     """
+    ship_package(rows.sparkSession)
     labelled = rows.filter(F.col("label").isNotNull())
     sizes = labelled.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("_m"), F.sum("label").alias("_pos"))

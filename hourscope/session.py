@@ -69,3 +69,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``hourscope`` importable by Python workers on every executor (once per session).
+
+    The package is zipped into a fresh temporary folder on the driver and
+    added with ``addPyFile``, which distributes it to executors.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_hourscope_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="hourscope-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "hourscope"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="hourscope")
+    sc.addPyFile(archive)
+    sc._hourscope_shipped = True
