@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourscope.llm import lines, packing, tokens
+from hourscope.llm import decontaminate, lines, packing, tokens
 from hourscope.sources.tables import read_table
 
 
@@ -29,3 +29,10 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many lines go because other documents repeat them, and a digest of the rest."""
     kept = lines.drop_repeated_lines(documents(spark, data_dir), report=True)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that stand in benchmark passages of ten words, and a digest of the items hit."""
+    found = decontaminate.contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
