@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourscope.llm import decontaminate, lines, packing, tokens
+from hourscope.llm import decontaminate, lines, nearest, packing, tokens, warc
 from hourscope.sources.tables import read_table
 
 
@@ -36,3 +36,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.contamination(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its archive holds it: payload size and digest, and the page whose payload it repeats."""
+    index = warc.archive_pages(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all vectors."""
+    return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
