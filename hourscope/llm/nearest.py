@@ -3,8 +3,8 @@
 All vectors are turned by one random rotation and keep one bit per dimension:
 the sign.  With a correction scalar per vector the packed bits give an
 unbiased estimate of any inner product, and a bound on its error.  A vector is
-compared exactly only where its bound reaches what the best found so far are
-sure to have.  Queries and vectors meet block by block; each pair of blocks
+compared exactly only where its bound reaches the scores of the most promising
+vectors.  Queries and vectors meet block by block; each pair of blocks
 gives every query's best, and the best of all blocks are its neighbours.
 """
 
@@ -49,11 +49,11 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     signs = np.unpackbits(bits, axis=1, count=dim).astype(np.float32) * 2 - 1
     estimates = ((queries @ rotation(dim)).astype(np.float32) @ signs.T) * scale.astype(np.float32)
     for query, own, estimate, length in zip(queries, query_ids, estimates, np.linalg.norm(queries, axis=1)):
-        slack = BOUND * length * error
         chosen = np.arange(len(ids))
-        if len(ids) > k + 1:
-            sure = np.partition(estimate - slack, len(ids) - k - 1)[len(ids) - k - 1]  # one more than k: the query itself may be here
-            chosen = np.flatnonzero(estimate + slack >= sure)
+        if len(ids) > k + 1:  # one more than k: the query itself may be here
+            likely = np.argpartition(estimate, len(ids) - k - 1)[len(ids) - k - 1:]
+            sure = np.partition((vectors[likely] * query).sum(axis=1), 1)[0 if own not in ids[likely] else 1]
+            chosen = np.flatnonzero(estimate + (BOUND * length) * error >= sure)
         chosen = chosen[ids[chosen] != own]
         scores = (vectors[chosen] * query).sum(axis=1)
         order = np.lexsort((ids[chosen], -scores))[:k]

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourscope.llm import decontaminate, lines, nearest, packing, tokens, warc
+from hourscope.llm import decontaminate, lines, nearest, packing, repeats, tokens, warc
 from hourscope.sources.tables import read_table
 
 
@@ -47,3 +47,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all vectors."""
     return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that go because a passage of 35 words repeats, and a digest of the rest."""
+    kept = repeats.drop_repeated_passages(documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
