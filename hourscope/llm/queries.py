@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourscope.llm import decontaminate, lines, nearest, packing, repeats, tokens, warc
+from hourscope.llm import decontaminate, jaccard, lines, nearest, packing, repeats, tokens, warc
 from hourscope.sources.tables import read_table
 
 
@@ -53,3 +53,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that go because a passage of 35 words repeats, and a digest of the rest."""
     kept = repeats.drop_repeated_passages(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
+    return jaccard.similar_groups(documents(spark, data_dir), shingle=4, percent=85)
