@@ -3,9 +3,10 @@
 1. Every text becomes a set of shingle hashes.  Texts with equal sets are one
    from here on.
 2. A set's sketch is its smallest hashes.  Two sets that are similar enough
-   share one of them, but for a chance below that of equal hashes.  Shingles of
-   common passages are in many sketches; they are left out wherever they are
-   no more than a quarter of a sketch, since the rest is then enough.
+   share more than a quarter of it, but for a chance below that of equal
+   hashes.  Sets that share less with all others together stand alone.
+   Shingles of common passages are in many sketches; they are left out wherever
+   they are no more than a quarter of a sketch, since the rest is then enough.
 3. The sets under one shared shingle are joined by a signature tree.  Its nodes
    hold the united bitmaps and the size ranges of the sets below.  Two nodes
    are visited together, and left as soon as their largest possible overlap is
@@ -238,11 +239,13 @@ def shared_tokens(classes: DataFrame, size: int) -> DataFrame:
               .groupBy("n", "members").agg(F.collect_list("token").alias("alike"))  # hashes that the very same sets share
               .select("n", F.array_min("alike").alias("least"), F.size("alike").alias("weight"), F.explode("alike").alias("token")))
     found = tokens.join(stored(shared, "shared-hashes"), "token").withColumn("is_common", F.col("n") > common)
+    # A similar set shares more than a quarter of the sketch by itself; others hold no more than common passages.
     by_member = found.groupBy("member", "n_shingles").agg(
-        F.count_if("is_common").alias("n_common"), F.collect_set(F.when(~F.col("is_common"), F.col("least"))).alias("rare"),
+        F.count("*").alias("n_found"), F.count_if("is_common").alias("n_common"), F.collect_set(F.when(~F.col("is_common"), F.col("least"))).alias("rare"),
         F.collect_set("least").alias("every"))
-    enough = F.col("n_common") * 4 <= F.least("n_shingles", F.lit(size))
-    return by_member.select("member", "n_shingles", F.explode(F.when(enough, F.col("rare")).otherwise(F.col("every"))).alias("token"))
+    quarter = F.least("n_shingles", F.lit(size)) / 4
+    enough = F.col("n_common") <= quarter
+    return by_member.where(F.col("n_found") > quarter).select("member", "n_shingles", F.explode(F.when(enough, F.col("rare")).otherwise(F.col("every"))).alias("token"))
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
