@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourscope.llm import decontaminate, jaccard, lines, nearest, packing, repeats, tokens, warc
+from hourscope.llm import decontaminate, jaccard, lines, nearest, packing, quality, repeats, secret_scan, tokens, warc
 from hourscope.sources.tables import read_table
 
 
@@ -58,3 +58,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
     return jaccard.similar_groups(documents(spark, data_dir), shingle=4, percent=85)
+
+
+def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of low quality or toxic, and whether training keeps it."""
+    return quality.rate_documents(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the pattern spans, and all spans."""
+    found = secret_scan.find_secrets(documents(spark, data_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "network")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -99,7 +99,11 @@ def word_hashes(column: pa.Array, fold_case: bool = False) -> tuple[np.ndarray,
     """
     data, at = text_bytes(column)
     starts, ends, first = word_spans(data, at)
-    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    return hash_spans(data, starts, ends, _FOLDED_VALUES if fold_case else _BYTE_VALUES), first
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Hash of the bytes of every word."""
     powers = _powers(int((ends - starts).max()) if len(starts) else 1)
     out = np.empty(len(starts), np.uint64)
     for low, high in _pieces(data):
@@ -111,7 +115,7 @@ def word_hashes(column: pa.Array, fold_case: bool = False) -> tuple[np.ndarray,
         inword = np.arange(int(length.sum()), dtype=np.int32) - np.repeat(firsts, length).astype(np.int32)
         flat = data[low:high][np.repeat(begin, length) + inword]
         out[a:b] = np.add.reduceat(values[flat] * powers[inword], firsts)
-    return mix(out), first
+    return mix(out)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
