@@ -26,7 +26,7 @@ from hourscope.session import ship_package
 ENGLISH = ["and", "of", "the", "to"]
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 #: Texts that the classifier learns from, at most.
-SAMPLE_DOCUMENTS = 12_000
+SAMPLE_DOCUMENTS = 8_000
 BUCKETS = 1 << 18
 PREFIX_BYTES = 4
 #: Hashed words and beginnings that a scorer uses, at most.
@@ -151,11 +151,31 @@ class Scorer:
         return cls(words, value[count:-1], float(value[-1]))
 
 
+def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The features of sampled texts (text, quality, toxic), small enough to be learnt from in one place."""
+    for part in slices(batches, "text", 1 << 21):
+        x = Features.of(part.column(0))
+        rows, buckets = x.present(np.ones(BUCKETS, bool))
+        ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
+        shape = pa.ListArray.from_arrays(np.arange(0, x.shape.size + 1, x.shape.shape[1], dtype=np.int32), x.shape.ravel())
+        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, buckets.astype(np.int32)), shape, pa.array(x.insults), pa.array(x.is_english),
+                                          *part.columns[1:]], ["buckets", "shape", "insults", "is_english", "quality", "toxic"])
+
+
 def train(sample: pa.Table) -> tuple[Scorer, Scorer]:
-    """Scorers for low quality and for toxicity from a table (text, quality, toxic); unknown labels are null."""
-    x = Features.of(sample.column("text"))
+    """Scorers for low quality and for toxicity from described texts; unknown labels are null."""
+    sample = sample.combine_chunks()
+    lists = sample.column("buckets").combine_chunks()
+    column = lambda name: sample.column(name).to_numpy()
+    x = Features(lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy()),
+                 sample.column("shape").combine_chunks().flatten().to_numpy().reshape(len(lists), -1), column("insults"), column("is_english"))
     known = [sample.column(c).fill_null(-1).to_numpy() for c in ("quality", "toxic")]
-    return tuple(Scorer.fit(x, posterior(votes)) for votes in x.votes(*known))
+    scorers = []
+    for votes in x.votes(*known):
+        if (votes[:, -1] < 0).all():  # without annotators, that any heuristic objects holds the others together
+            votes[:, -1] = (votes == 1).any(axis=1)
+        scorers.append(Scorer.fit(x, posterior(votes)))
+    return tuple(scorers)
 
 
 def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE_DOCUMENTS,
@@ -174,15 +194,16 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int
     ship_package(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    drawn = rows.where("id IS NOT NULL AND text IS NOT NULL")
+    unknown = F.lit(None).cast("int")
+    ids = rows.where("id IS NOT NULL AND text IS NOT NULL").select("id")
+    known = ids.distinct().select("id", unknown.alias("quality"), unknown.alias("toxic"))
     if labels is not None:
-        known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
-        chosen = stored(known.orderBy(F.xxhash64("id"), "id").limit(sample), "labelled-sample")
-        learnt = drawn.join(F.broadcast(chosen), "id").select("text", "quality", "toxic").toArrow()  # bounded by the sample size
-    if labels is None or learnt.num_rows == 0:
-        unknown = F.lit(None).cast("int")
-        learnt = drawn.orderBy(F.xxhash64("id"), "id").limit(sample).select("text", unknown.alias("quality"), unknown.alias("toxic")).toArrow()
-    learnt = learnt.slice(0, sample)
+        rated = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
+        rated = rated.join(ids.hint("shuffle_hash"), "id", "left_semi")
+        known = known if rated.isEmpty() else rated
+    chosen = stored(known.orderBy(F.xxhash64("id"), "id").limit(sample), "sample")
+    learnt = (rows.join(F.broadcast(chosen), "id").select("text", "quality", "toxic").limit(sample)  # bounded by the sample size
+              .mapInArrow(describe, "buckets array<int>, shape array<double>, insults double, is_english boolean, quality int, toxic int").toArrow())
     scorers = spark.sparkContext.broadcast(train(learnt)) if learnt.num_rows else None
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
