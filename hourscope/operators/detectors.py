@@ -37,7 +37,7 @@ def standard_scale(df: DataFrame, cols: list[str], suffix: str = "_scaled") -> D
     vals = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols}
     stats = df.groupBy("upload_id").agg(
         *[F.avg(v).alias(f"_m_{c}") for c, v in vals.items()],
-        *[F.stddev_pop(v).alias(f"_s_{c}") for c, v in vals.items()])
+        *[F.when(F.min(v) != F.max(v), F.stddev_pop(v)).alias(f"_s_{c}") for c, v in vals.items()])
     out = df.join(stats, "upload_id", "left")
     for c, v in vals.items():
         sd = F.when(F.col(f"_s_{c}").isNull() | (F.col(f"_s_{c}") == 0), F.lit(1.0)).otherwise(F.col(f"_s_{c}"))

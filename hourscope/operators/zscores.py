@@ -20,16 +20,22 @@ def _z(value: Column, mean: Column, sd: Column) -> Column:
     return F.when(sd.isNotNull() & (sd != 0), (value - mean) / sd)
 
 
+def spread(value: Column, window=None) -> Column:
+    """Sample deviation, null where all values are equal; rounding alone would leave a tiny one."""
+    over = (lambda c: c.over(window)) if window is not None else (lambda c: c)
+    return F.when(over(F.min(value)) != over(F.max(value)), over(F.stddev_samp(value)))
+
+
 def with_daily_zscore(daily: DataFrame) -> DataFrame:
     """Employee z of each day, falling back to department, upload, then 0."""
     w = Window.partitionBy(*EMP)
     dept = daily.groupBy("upload_id", "department").agg(
-        F.avg("daily_total_hours").alias("_dm"), F.stddev_samp("daily_total_hours").alias("_ds"))
+        F.avg("daily_total_hours").alias("_dm"), spread(F.col("daily_total_hours")).alias("_ds"))
     upload = daily.groupBy("upload_id").agg(
-        F.avg("daily_total_hours").alias("_um"), F.stddev_samp("daily_total_hours").alias("_us"))
+        F.avg("daily_total_hours").alias("_um"), spread(F.col("daily_total_hours")).alias("_us"))
     day = F.col("daily_total_hours")
     out = (daily.withColumn("emp_mean_daily_hours", F.avg(day).over(w))
-           .withColumn("emp_std_daily_hours", F.stddev_samp(day).over(w))
+           .withColumn("emp_std_daily_hours", spread(day, w))
            .join(dept, ["upload_id", "department"], "left")
            .join(upload, ["upload_id"], "left"))
     z = F.coalesce(_z(day, F.col("emp_mean_daily_hours"), F.col("emp_std_daily_hours")),
@@ -41,7 +47,7 @@ def with_daily_zscore(daily: DataFrame) -> DataFrame:
 def department_day_stats(daily: DataFrame) -> DataFrame:
     return daily.groupBy("upload_id", "department").agg(
         F.avg("daily_total_hours").alias("dept_mean_daily_hours"),
-        F.stddev_samp("daily_total_hours").alias("dept_std_daily_hours"))
+        spread(F.col("daily_total_hours")).alias("dept_std_daily_hours"))
 
 
 def with_department_zscore(daily: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def employee_entry_stats(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*EMP).agg(
         F.count(F.lit(1)).alias("entries"),
         F.avg("hours").alias("emp_mean_entry_hours"),
-        F.stddev_samp("hours").alias("_emp_sd"),
+        spread(F.col("hours")).alias("_emp_sd"),
         F.sum((frac <= 0.01).cast("long")).alias("round_entries"),
     ).withColumn("emp_std_entry_hours", F.when(F.col("_emp_sd") != 0, F.col("_emp_sd"))).drop("_emp_sd")
 
@@ -70,7 +76,7 @@ def department_entry_stats(entries: DataFrame) -> DataFrame:
     """Per department (the entry's own): mean and sd of entry hours; sd 0 as null."""
     return entries.groupBy("upload_id", "department").agg(
         F.avg("hours").alias("dept_mean_entry_hours"),
-        F.stddev_samp("hours").alias("_dept_sd"),
+        spread(F.col("hours")).alias("_dept_sd"),
     ).withColumn("dept_std_entry_hours", F.when(F.col("_dept_sd") != 0, F.col("_dept_sd"))).drop("_dept_sd")
 
 

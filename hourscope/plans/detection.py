@@ -117,7 +117,7 @@ def reviewer_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviewer_model_reuse(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train the reviewer model once (on the lowest upload whose labels support logistic regression),
-    save it, and score every other upload with the saved encoders, scaler and coefficients.
+    save it, and score every later upload with the saved encoders, scaler and coefficients.
 
     When ``model_dir`` already holds a model it is reused as is; nothing is retrained.
     """
@@ -139,4 +139,4 @@ def reviewer_model_reuse(spark: SparkSession, data_dir: str, model_dir: str | No
         reviewer.save_model(encoded, first, model_dir)
     scored = reviewer.score_saved(base, model_dir)
     trained = scored.select("model_upload_id").first()
-    return scored if trained is None else scored.filter(F.col("upload_id") != F.col("model_upload_id"))
+    return scored if trained is None else scored.filter(F.col("upload_id") > F.col("model_upload_id"))
