@@ -21,9 +21,10 @@ def _z(value: Column, mean: Column, sd: Column) -> Column:
 
 
 def spread(value: Column, window=None) -> Column:
-    """Sample deviation, null where all values are equal; rounding alone would leave a tiny one."""
+    """Sample deviation, exactly 0 where all values are equal; rounding alone would leave a tiny one."""
     over = (lambda c: c.over(window)) if window is not None else (lambda c: c)
-    return F.when(over(F.min(value)) != over(F.max(value)), over(F.stddev_samp(value)))
+    deviation = over(F.stddev_samp(value))
+    return F.when(over(F.min(value)) == over(F.max(value)), deviation * 0).otherwise(deviation)
 
 
 def with_daily_zscore(daily: DataFrame) -> DataFrame:
