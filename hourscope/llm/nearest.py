@@ -4,8 +4,10 @@ All vectors are turned by one random rotation and keep one bit per dimension:
 the sign.  With a correction scalar per vector the packed bits give an
 unbiased estimate of any inner product, and a bound on its error.  A vector is
 compared exactly only where its bound reaches the scores of the most promising
-vectors.  Queries and vectors meet block by block; each pair of blocks
-gives every query's best, and the best of all blocks are its neighbours.
+vectors.  Blocks of vectors are dealt over slots, and every block of queries
+visits every slot; a slot gives each query's best among its vectors, and the
+best of all slots are its neighbours.  So each vector moves once, and a task
+holds no more than the blocks of one slot.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F, Window
 from hourscope.llm.storage import stored
 from hourscope.session import ship_package
 
-#: Vectors in a block; a pair of blocks is the unit of work and of memory.
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 512
+#: Vectors and queries in a block, and blocks of vectors in a slot on average.
+BLOCK_VECTORS, BLOCK_QUERIES, SLOT_BLOCKS = 8192, 512, 8
 #: Width of the error bound in standard deviations of the estimate.
 BOUND = 3.0
 
@@ -107,23 +109,33 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     rows = stored(rows, "sound-vectors")
     index = stored(rows.select("id", "value").mapInArrow(blocks(BLOCK_VECTORS, True), f"{base}, bits binary, scale binary, error binary")
                    .withColumn("block", F.monotonically_increasing_id()), "one-bit-index")
-    asked = stored(rows.where("is_query").select("id", "value").coalesce(8).mapInArrow(blocks(BLOCK_QUERIES, False), base)
-                   .withColumnsRenamed({"ids": "query_ids", "data": "queries"}), "query-blocks")
+    asked = stored(rows.where("is_query").select("id", "value").mapInArrow(blocks(BLOCK_QUERIES, False), base), "query-blocks")
+    slots = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-index.count() // SLOT_BLOCKS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every slot's vectors come first and wait for the queries."""
+        slot, waiting = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                dim = row["dim"]
-                matrix = lambda name: np.frombuffer(row[name], np.float64).reshape(-1, dim)
-                ids = np.frombuffer(row["ids"], np.int64)
-                codes = (np.frombuffer(row["bits"], np.uint8).reshape(len(ids), -1), np.frombuffer(row["scale"]), np.frombuffer(row["error"]))
-                found = list(best_of_block(matrix("queries"), np.frombuffer(row["query_ids"], np.int64), matrix("data"), ids, codes, k))
+                if row["slot"] != slot:
+                    slot, waiting = row["slot"], []
+                dim, ids = row["dim"], np.frombuffer(row["ids"], np.int64)
+                matrix = np.frombuffer(row["data"], np.float64).reshape(-1, dim)
+                if not row["asks"]:
+                    codes = (np.frombuffer(row["bits"], np.uint8).reshape(len(ids), -1), np.frombuffer(row["scale"]), np.frombuffer(row["error"]))
+                    waiting.append((dim, matrix, ids, codes))
+                    continue
+                found = [x for size, *block in waiting if size == dim for x in best_of_block(matrix, ids, *block, k)]
                 if found:
-                    yield pa.RecordBatch.from_pydict({
-                        "query_id": np.repeat([x[0] for x in found], [len(x[1]) for x in found]),
-                        "vec_id": np.concatenate([x[1] for x in found]), "score": np.concatenate([x[2] for x in found])})
-
-    pairs = asked.join(index, "dim").repartition(F.xxhash64("block", "query_ids"))
-    best = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+                    query = np.repeat([x[0] for x in found], [len(x[1]) for x in found])
+                    near, score = np.concatenate([x[1] for x in found]), np.concatenate([x[2] for x in found])
+                    order = np.lexsort((near, -score, query))
+                    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+                    yield pa.RecordBatch.from_pydict({"query_id": query[order], "vec_id": near[order], "score": score[order]})
+
+    dealt = index.withColumns({"slot": F.pmod(F.xxhash64("block"), F.lit(slots).cast("long")), "asks": F.lit(False)}).drop("block")
+    visits = asked.withColumns({"slot": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))), "asks": F.lit(True)})
+    meetings = dealt.unionByName(visits, allowMissingColumns=True).repartition(slots, "slot").sortWithinPartitions("slot", "asks")
+    best = meetings.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
