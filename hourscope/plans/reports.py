@@ -16,6 +16,7 @@ from hourscope.functions.catalogue import (
 )
 from hourscope.functions.text import exact_hours_sum
 from hourscope.operators.ranking import positions_within, top_within
+from hourscope.session import scratch_path
 from hourscope.sources import store
 from hourscope.sources.tables import stored_findings, stored_summaries, upload_events
 from hourscope.streaming.status import current_status
@@ -75,14 +76,43 @@ def report_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("upload_id", F.inline(rows))
 
 
+REPORT_SHEETS = ["Summary", "All Findings", "Critical Items", "Charts"]
+
+
 def write_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the four report sheets as CSV tables partitioned by upload."""
-    opts = {"header": "true", "escape": '"', "multiLine": "true"}
-    store.write_partitioned(report_metrics(spark, data_dir), f"{out_dir}/metrics", "csv", **opts)
-    export = report_findings_export(spark, data_dir)
-    store.write_partitioned(export.drop("is_critical"), f"{out_dir}/findings", "csv", **opts)
-    store.write_partitioned(export.filter("is_critical").drop("is_critical"), f"{out_dir}/critical", "csv", **opts)
-    store.write_partitioned(report_severity_counts(spark, data_dir), f"{out_dir}/severity", "csv", **opts)
+    """Write every upload's report below ``out_dir``, in one partition per upload.
+
+    A row is one line of a sheet: its position in the report, the sheet's name
+    and the line as CSV.  Findings stand by falling score.  Writing a report
+    again replaces the upload's whole partition, with all four sheets.
+    """
+    newest = store.newest_summaries(stored_summaries(spark, data_dir))
+    line = lambda *columns: F.to_csv(F.struct(*columns))
+    no_score, no_id = F.lit(None).cast("double").alias("composite_score"), F.lit(None).cast("long").alias("finding_id")
+    metrics = report_metrics(spark, data_dir).select(
+        "upload_id", F.lit(1).alias("position"), no_score, F.col("position").cast("long").alias("finding_id"), line("metric", "value").alias("line"))
+    findings = report_findings_export(spark, data_dir).join(newest.select("upload_id"), "upload_id", "left_semi")
+    columns = [c for c in findings.columns if c not in ("upload_id", "is_critical")]
+    sheets = F.explode(F.when(F.col("is_critical"), F.array(F.lit(2), F.lit(3))).otherwise(F.array(F.lit(2))))
+    listed = findings.select("upload_id", sheets.alias("position"), "composite_score", "finding_id", line(*columns).alias("line"))
+    severities = F.array(*(F.struct(F.lit(s).alias("severity"), F.col(f"{s.lower()}_count").alias("findings")) for s in SEVERITY_ORDER))
+    charts = newest.select("upload_id", F.inline(severities)).select(
+        "upload_id", F.lit(4).alias("position"), no_score, no_id, line("severity", "findings").alias("line"))
+    order = ["upload_id", "position", F.desc("composite_score"), "finding_id"]
+    lines = metrics.unionByName(listed).unionByName(charts).repartitionByRange(*order).sortWithinPartitions(*order)
+    sheet = F.get(F.array(*map(F.lit, REPORT_SHEETS)), F.col("position") - 1)
+    store.write_partitioned(lines.select("upload_id", "position", sheet.alias("sheet"), "line"), out_dir)
+
+
+def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the reports of all uploads with a summary, and list their sheets with the lines each holds."""
+    out_dir = out_dir or scratch_path(spark, "reports")
+    write_report(spark, data_dir, out_dir)
+    uploads = stored_summaries(spark, data_dir).select("upload_id").distinct()
+    sheets = F.array(*(F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("sheet")) for i, name in enumerate(REPORT_SHEETS)))
+    counts = spark.read.parquet(out_dir).groupBy(F.col("upload_id").cast("long").alias("upload_id"), "position").agg(F.count(F.lit(1)).alias("n"))
+    return uploads.select("upload_id", F.inline(sheets)).join(counts, ["upload_id", "position"], "left").select(
+        "upload_id", "position", "sheet", F.coalesce("n", F.lit(0)).cast("long").alias("row_count"))
 
 
 def upload_history(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
