@@ -101,7 +101,7 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     order = ["upload_id", "position", F.desc("composite_score"), "finding_id"]
     lines = metrics.unionByName(listed).unionByName(charts).repartitionByRange(*order).sortWithinPartitions(*order)
     sheet = F.get(F.array(*map(F.lit, REPORT_SHEETS)), F.col("position") - 1)
-    store.write_partitioned(lines.select("upload_id", "position", sheet.alias("sheet"), "line"), out_dir)
+    store.write_partitioned(lines.select("upload_id", "position", sheet.alias("sheet"), "line"), out_dir, keep_order=True)
 
 
 def report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

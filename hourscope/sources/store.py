@@ -86,13 +86,15 @@ def newest_summaries(summaries: DataFrame) -> DataFrame:
     return newest.select("upload_id", *[F.col("_s")[c].alias(c) for c in cols], "runs")
 
 
-def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
-    """Overwrite only the ``upload_id`` partitions present in ``df``."""
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    writer = df.write.mode("overwrite").partitionBy("upload_id").format(fmt)
-    for key, value in options.items():
-        writer = writer.option(key, value)
-    writer.save(path)
+def write_partitioned(df: DataFrame, path: str, *more_keys: str, keep_order: bool = False) -> None:
+    """Overwrite only the partitions, by ``upload_id`` and ``more_keys``, that are present in ``df``.
+
+    Rows are gathered by upload first, so that small uploads make one file and
+    large ones are still written by many tasks; ``keep_order`` leaves them as they are.
+    """
+    gathered = df if keep_order else df.hint("rebalance", "upload_id")
+    (gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upload_id", *more_keys).parquet(path))
 
 
 def write_findings(findings: DataFrame, path: str) -> None:

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from hourscope.plans import detection
+from hourscope.sources import store
+from hourscope.streaming import arrival
 from hourscope.streaming.arrival import audit_on_arrival
 
 
@@ -18,6 +20,29 @@ def test_arrival_stream_restarts_without_repeats(spark, tiny_dir, workdir):
         assert f.count() == f.select("upload_id", "row_index").distinct().count()
 
 
+def test_lines_that_arrive_later_are_audited_too(spark, workdir, monkeypatch):
+    """Made-up files: upload 1 comes in two parts, upload 2 has no hours column."""
+    # The detectors have their own tests; here the entries handed to the audit matter.
+    monkeypatch.setattr(arrival, "audit_entries", lambda entries, out: store.write_partitioned(entries, f"{out}/findings"))
+    table = os.path.join(workdir, "in", "sheet_rows")
+    header = ["Employee", "Date", "Hours", "Task"]
+    line = lambda upload, no, cells: (upload, f"{upload}.xlsx", "Timesheet", 1, no, cells)
+    schema = "upload_id long, file_name string, sheet_name string, sheet_no int, line_no long, cells array<string>"
+    entries = [line(1, i, ["Ann", f"2024-01-{i:02}", "7.5", "work"]) for i in range(1, 9)]
+    event = (1, 1, 1, "processing", "1.xlsx", None, None)
+    spark.createDataFrame([event], "event_id long, upload_id long, seq int, status string, file_name string, message string, recorded_at timestamp") \
+        .write.parquet(os.path.join(workdir, "in", "upload_events"))
+    seen = []
+    for part in ([line(1, 0, header), *entries[:4], line(2, 0, ["Employee", "Date", "Task"]), line(2, 1, ["Bob", "2024-01-01", "work"])], entries[3:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(table)
+        status = audit_on_arrival(spark, os.path.join(workdir, "in"), os.path.join(workdir, "out")).collect()
+        seen.append({r.upload_id: (r.status, r.entries) for r in status})
+        assert len(status) == 2
+    assert seen[0][1] == ("completed", 4) and seen[1][1] == ("completed", 8)
+    assert seen[1][2][0] == "failed"
+    assert spark.read.parquet(os.path.join(workdir, "out", "findings")).count() == 8
+
+
 def test_saved_reviewer_model_is_reused(spark, odd_dir, workdir):
     one = detection.reviewer_model_reuse(spark, odd_dir, workdir)
     two = detection.reviewer_model_reuse(spark, odd_dir, workdir)
