@@ -54,8 +54,9 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         chosen = np.arange(len(ids))
         if len(ids) > k + 1:  # one more than k: the query itself may be here
             likely = np.argpartition(estimate, len(ids) - k - 1)[len(ids) - k - 1:]
-            sure = np.partition((vectors[likely] * query).sum(axis=1), 1)[0 if own not in ids[likely] else 1]
-            chosen = np.flatnonzero(estimate + (BOUND * length) * error >= sure)
+            likely = likely[ids[likely] != own]  # at least k others, so k vectors reach the lowest of their scores
+            sure = (vectors[likely] * query).sum(axis=1).min()
+            chosen = np.union1d(likely, np.flatnonzero(estimate + (BOUND * length) * error >= sure))
         chosen = chosen[ids[chosen] != own]
         scores = (vectors[chosen] * query).sum(axis=1)
         order = np.lexsort((ids[chosen], -scores))[:k]

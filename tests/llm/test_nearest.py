@@ -37,5 +37,15 @@ def test_results_are_near_those_of_all_comparisons(spark):
             assert all(abs(float((scores[q] * scores[i]).sum()) - s) < 1e-9 for i, s in near)
 
 
+def test_the_last_neighbour_may_be_far_behind_the_others(spark):
+    rng = np.random.default_rng(5)
+    near = np.eye(64)[0] + 0.001 * rng.standard_normal((10, 64))
+    far = rng.standard_normal((400, 64)) * (np.arange(64) > 0) / 8 + 0.01 * np.eye(64)[0]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.concatenate([near, far]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = nearest_neighbours(table, F.col("vec_id") == 0, k=10).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i, _ in plain(rows, 10)[0]]
+
+
 def test_empty_table(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.col("vec_id") % 5 == 0).count() == 0
