@@ -172,9 +172,9 @@ def train(sample: pa.Table) -> tuple[Scorer, Scorer]:
     known = [sample.column(c).fill_null(-1).to_numpy() for c in ("quality", "toxic")]
     scorers = []
     for votes in x.votes(*known):
-        if (votes[:, -1] < 0).all():  # without annotators, that any heuristic objects holds the others together
-            votes[:, -1] = (votes == 1).any(axis=1)
-        scorers.append(Scorer.fit(x, posterior(votes)))
+        # Where no annotator looked, that any heuristic objects holds the others together.
+        any_objects = np.where(votes[:, -1] < 0, (votes == 1).any(axis=1), -1)
+        scorers.append(Scorer.fit(x, posterior(np.column_stack([votes, any_objects]))))
     return tuple(scorers)
 
 
@@ -184,7 +184,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int
 
     The classifier learns from ``sample`` texts at most, drawn by a hash of
     their ids, first from those in ``labels`` (the id, quality and toxic, 0 or
-    1, null for unknown; rows that repeat an id count once).  Returns one row
+    1, null for unknown; rows that repeat an id count once), then from all
+    others, which only the heuristic labellers judge.  Returns one row
     per row: the id, low_quality, toxic, keep.  Null and empty texts are rated
     like texts without any sign; null ids and repeated rows are rated like
     others; without any text to learn from, all are kept; other columns are
@@ -199,9 +200,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int
     known = ids.distinct().select("id", unknown.alias("quality"), unknown.alias("toxic"))
     if labels is not None:
         rated = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
-        rated = rated.join(ids.hint("shuffle_hash"), "id", "left_semi")
-        known = known if rated.isEmpty() else rated
-    chosen = stored(known.orderBy(F.xxhash64("id"), "id").limit(sample), "sample")
+        known = ids.distinct().join(rated, "id", "left")
+    chosen = stored(known.orderBy(F.expr("quality IS NULL AND toxic IS NULL"), F.xxhash64("id"), "id").limit(sample), "sample")
     learnt = (rows.join(F.broadcast(chosen), "id").select("text", "quality", "toxic").limit(sample)  # bounded by the sample size
               .mapInArrow(describe, "buckets array<int>, shape array<double>, insults double, is_english boolean, quality int, toxic int").toArrow())
     scorers = spark.sparkContext.broadcast(train(learnt)) if learnt.num_rows else None
