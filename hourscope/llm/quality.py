@@ -29,8 +29,8 @@ INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 SAMPLE_DOCUMENTS = 8_000
 BUCKETS = 1 << 18
 PREFIX_BYTES = 4
-#: Hashed words and beginnings that a scorer uses, at most.
-TELLING_WORDS = 400
+#: Standard deviations by which the bad texts' share of a word must differ before a scorer uses it.
+CLEAR = 6
 
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -127,13 +127,18 @@ class Scorer:
         return np.bincount(rows, self.words[buckets], len(x.shape)) + x.shape @ self.shape + self.bias
 
     @classmethod
-    def fit(cls, x: Features, target: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-4) -> Scorer:
-        """Logistic regression on probabilities, over the words that bad texts have clearly more or less often than others."""
+    def fit(cls, x: Features, target: np.ndarray, copies: np.ndarray, steps: int = 400, rate: float = 0.1, penalty: float = 1e-4) -> Scorer:
+        """Logistic regression on probabilities, over the words that bad texts have clearly more or less often than others.
+
+        ``copies`` tells how often each text occurs; for the choice of words all its copies count as one text.
+        """
         rows, buckets = x.present(np.ones(BUCKETS, bool))
-        holders, base = np.bincount(buckets, minlength=BUCKETS), np.clip(target.mean(), 1e-6, 1 - 1e-6)
-        excess = np.bincount(buckets, target[rows], BUCKETS) - holders * base
-        clear = np.where(holders >= 5, np.abs(excess) / np.sqrt(np.maximum(1, holders) * base * (1 - base)), 0)
-        telling = clear > max(6, np.partition(clear, -TELLING_WORDS)[-TELLING_WORDS])
+        once = 1 / copies
+        base = np.clip(np.average(target, weights=once), 1e-6, 1 - 1e-6)
+        holders = np.bincount(buckets, once[rows], BUCKETS).round(6)
+        excess = np.bincount(buckets, (once * target)[rows], BUCKETS) - holders * base
+        telling = (holders >= 5) & (np.abs(excess) > CLEAR * np.sqrt(holders * base * (1 - base)))
+        base = np.clip(target.mean(), 1e-6, 1 - 1e-6)
         rows, buckets = rows[telling[buckets]], (np.cumsum(telling) - 1)[buckets[telling[buckets]]]
         count = int(telling.sum())
         value = np.zeros(count + x.shape.shape[1] + 1)
@@ -152,14 +157,14 @@ class Scorer:
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The features of sampled texts (text, quality, toxic), small enough to be learnt from in one place."""
+    """The features of sampled texts (text, quality, toxic, text_hash), small enough to be learnt from in one place."""
     for part in slices(batches, "text", 1 << 21):
         x = Features.of(part.column(0))
         rows, buckets = x.present(np.ones(BUCKETS, bool))
         ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
         shape = pa.ListArray.from_arrays(np.arange(0, x.shape.size + 1, x.shape.shape[1], dtype=np.int32), x.shape.ravel())
         yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, buckets.astype(np.int32)), shape, pa.array(x.insults), pa.array(x.is_english),
-                                          *part.columns[1:]], ["buckets", "shape", "insults", "is_english", "quality", "toxic"])
+                                          *part.columns[1:]], ["buckets", "shape", "insults", "is_english", "quality", "toxic", "text_hash"])
 
 
 def train(sample: pa.Table) -> tuple[Scorer, Scorer]:
@@ -170,11 +175,12 @@ def train(sample: pa.Table) -> tuple[Scorer, Scorer]:
     x = Features(lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), pa.compute.list_value_length(lists).to_numpy()),
                  sample.column("shape").combine_chunks().flatten().to_numpy().reshape(len(lists), -1), column("insults"), column("is_english"))
     known = [sample.column(c).fill_null(-1).to_numpy() for c in ("quality", "toxic")]
+    _, same, counts = np.unique(column("text_hash"), return_inverse=True, return_counts=True)
     scorers = []
     for votes in x.votes(*known):
         # Where no annotator looked, that any heuristic objects holds the others together.
         any_objects = np.where(votes[:, -1] < 0, (votes == 1).any(axis=1), -1)
-        scorers.append(Scorer.fit(x, posterior(np.column_stack([votes, any_objects]))))
+        scorers.append(Scorer.fit(x, posterior(np.column_stack([votes, any_objects])), counts[same]))
     return tuple(scorers)
 
 
@@ -202,8 +208,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int
         rated = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
         known = ids.distinct().join(rated, "id", "left")
     chosen = stored(known.orderBy(F.expr("quality IS NULL AND toxic IS NULL"), F.xxhash64("id"), "id").limit(sample), "sample")
-    learnt = (rows.join(F.broadcast(chosen), "id").select("text", "quality", "toxic").limit(sample)  # bounded by the sample size
-              .mapInArrow(describe, "buckets array<int>, shape array<double>, insults double, is_english boolean, quality int, toxic int").toArrow())
+    learnt = (rows.join(F.broadcast(chosen), "id").select("text", "quality", "toxic", F.xxhash64("text").alias("text_hash")).limit(sample)  # bounded by the sample size
+              .mapInArrow(describe, "buckets array<int>, shape array<double>, insults double, is_english boolean, quality int, toxic int, text_hash bigint").toArrow())
     scorers = spark.sparkContext.broadcast(train(learnt)) if learnt.num_rows else None
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
