@@ -11,6 +11,9 @@ that matters, where its leaves are compared by the hash of their path.
   share it, so they travel as one row.
 * Prefixes that occur once in all texts cannot lead to a repeat.  They are
   counted first, and only suffixes under other prefixes are sent on.
+* Where too many suffixes share a prefix, as under a common phrase in ever new
+  surroundings, their group is split further by the hash of their path.  Equal
+  paths still meet.
 * Repeats among the documents of one task are settled there.  Of a passage
   that a third of all documents hold, each task sends on one copy.
 """
@@ -29,7 +32,7 @@ from hourscope.session import ship_package
 
 #: Words hashed together for a prefix.
 GRAM = 8
-#: Suffixes whose paths are compared at once.
+#: Suffixes whose paths are compared at once; a prefix with more is split.
 GROUP_SUFFIXES = 1 << 21
 
 
@@ -81,8 +84,17 @@ def blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def send_suffixes(run: int):
-    """Rows of neighbouring suffixes under one repeated prefix: where they start, their paths, and which are known to repeat."""
+def split_groups(prefix: np.ndarray, path: np.ndarray, crowded: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The group of every suffix: its prefix, and under one of the sorted ``crowded`` prefixes also a part of its path."""
+    if not len(crowded):
+        return prefix
+    at = np.minimum(np.searchsorted(crowded, prefix), len(crowded) - 1)
+    part = np.where(crowded[at] == prefix, path % parts[at], 0).astype(np.uint64)
+    return prefix + part * np.uint64(0x9E3779B97F4A7C15)
+
+
+def send_suffixes(run: int, crowded):
+    """Rows of neighbouring suffixes of one group: where they start, their paths, and which are known to repeat."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = Suffixes(part.column(1), run)
@@ -92,7 +104,8 @@ def send_suffixes(run: int):
             at = np.flatnonzero(found.whole & np.isin(found.prefix, repeated))
             if not len(at):
                 continue
-            path, prefix, document = gram_hashes(found.words, run)[at], found.prefix[at], found.document(at)
+            path, document = gram_hashes(found.words, run)[at], found.document(at)
+            prefix = split_groups(found.prefix[at], path, *crowded.value)
             _, one, inverse, counts = np.unique(path, return_index=True, return_inverse=True, return_counts=True)
             known = counts[inverse] > 1
             needed = ~known
@@ -164,6 +177,21 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "n_words", "n_removed", "text"])
 
 
+def grouped_suffixes(named: DataFrame, run: int) -> DataFrame:
+    """The suffixes of the texts (id, text) that may repeat, in groups of about GROUP_SUFFIXES at most."""
+    kind = named.schema["id"].dataType.simpleString()
+    prefixes = stored(named.mapInArrow(list_prefixes(run), f"id {kind}, prefix bigint"), "prefixes")
+    repeated = stored(prefixes.groupBy("prefix").count().where("count > 1"), "repeated-prefixes")
+    most = F.col("count") * (run - min(GRAM, run) + 1)  # so many suffixes can have a prefix at one place
+    large = repeated.where(most > GROUP_SUFFIXES).select("prefix", F.ceil(most / GROUP_SUFFIXES).alias("parts")).toArrow()
+    prefix, parts = (large.column(name).to_numpy().astype(np.int64).view(np.uint64) for name in ("prefix", "parts"))
+    order = np.argsort(prefix)
+    crowded = named.sparkSession.sparkContext.broadcast((prefix[order], parts[order]))
+    by_doc = prefixes.join(repeated.select("prefix"), "prefix").groupBy("id").agg(F.collect_set("prefix").alias("prefixes"))
+    return (named.join(by_doc.hint("shuffle_hash"), "id").select("id", "text", "prefixes")
+            .mapInArrow(send_suffixes(run, crowded), f"prefix bigint, id {kind}, start bigint, paths binary, known binary"))
+
+
 def drop_repeated_passages(docs: DataFrame, run: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every word inside a run of ``run`` words that starts anywhere else too, in the same or another document.
 
@@ -177,12 +205,7 @@ def drop_repeated_passages(docs: DataFrame, run: int = 35, id_col: str = "doc_id
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named, kind = rows.where("id IS NOT NULL"), rows.schema["id"].dataType.simpleString()
-    prefixes = stored(named.mapInArrow(list_prefixes(run), f"id {kind}, prefix bigint"), "prefixes")
-    repeated = stored(prefixes.groupBy("prefix").count().where("count > 1").select("prefix"), "repeated-prefixes")
-    by_doc = prefixes.join(repeated, "prefix").groupBy("id").agg(F.collect_set("prefix").alias("prefixes"))
-    suffixes = (named.join(by_doc.hint("shuffle_hash"), "id").select("id", "text", "prefixes")
-                .mapInArrow(send_suffixes(run), f"prefix bigint, id {kind}, start bigint, paths binary, known binary"))
-    spans = (suffixes.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(compare_paths(run), f"id {kind}, span bigint")
+    spans = (grouped_suffixes(named, run).repartition("prefix").sortWithinPartitions("prefix").mapInArrow(compare_paths(run), f"id {kind}, span bigint")
              .groupBy("id").agg(F.collect_set("span").alias("spans")))
     whole = named.join(spans.hint("shuffle_hash"), "id", "left").select("id", "text", "spans")
     nameless = rows.where("id IS NULL").select("id", "text", F.lit(None).cast("array<bigint>").alias("spans"))

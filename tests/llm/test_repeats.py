@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cases import documents
 from hourscope.llm import repeats, words
@@ -36,6 +37,17 @@ def test_passages_equal_a_count_of_all_runs(spark, run, monkeypatch):
     assert got == plain(texts, run)
 
 
+def test_a_common_phrase_in_new_surroundings_is_split_into_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_SUFFIXES", 500)
+    rng = random.Random(1)
+    some = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    phrases = [some(8) for _ in range(10)]
+    texts = [" ".join(f"{some(30)} {phrase}" for phrase in phrases) for _ in range(400)]
+    named = documents(spark, texts).selectExpr("doc_id AS id", "text")
+    groups = [r.n for r in repeats.grouped_suffixes(named, 35).groupBy("prefix").agg(F.sum(F.length("known")).alias("n")).collect()]
+    assert sum(groups) > 5000 and max(groups) < 1000
+
+
 def test_odd_rows(spark):
     text = " ".join(map(str, range(50)))
     rows = drop_repeated_passages(documents(spark, [text, text, text], [None, 1, None])).collect()
