@@ -119,6 +119,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, run: int = 10, id_col:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, run: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without a run of benchmark words, all columns kept.  Rows with a null id stay."""
-    found = contamination(docs, benchmark, run, id_col, text_col).where("n_hit > 0").select(id_col)
-    return docs.join(stored(found, "contaminated"), id_col, "left_anti").select(*docs.columns)
+    """The documents without a run of benchmark words, all columns kept.  Rows without an id are told apart by their text."""
+    key = F.coalesce(F.concat(F.lit("id "), F.col(id_col).cast("string")), F.concat(F.lit("text "), F.sha2(F.col(text_col), 256)))
+    keyed = docs.withColumn("decontamination_key", key)
+    found = contamination(keyed, benchmark, run, "decontamination_key", text_col).where("n_hit > 0").select("decontamination_key")
+    return keyed.join(stored(found, "contaminated"), "decontamination_key", "left_anti").select(*docs.columns)

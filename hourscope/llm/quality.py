@@ -184,6 +184,28 @@ def train(sample: pa.Table) -> tuple[Scorer, Scorer]:
     return tuple(scorers)
 
 
+def chances(scorers: tuple[Scorer, Scorer] | None, texts: pa.Array) -> list[np.ndarray]:
+    """Probabilities that each text is of low quality, and that it is toxic."""
+    x = Features.of(texts)
+    return [1 / (1 + np.exp(-np.clip(s.logits(x), -30, 30))) for s in scorers] if scorers else [np.zeros(len(texts))] * 2
+
+
+def learn(rows: DataFrame, labels: DataFrame | None, sample: int, id_col: str):
+    """Broadcast scorers that learnt from some of the texts (id, text); None without any text."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    unknown = F.lit(None).cast("int")
+    ids = rows.where("id IS NOT NULL AND text IS NOT NULL").select("id")
+    known = ids.distinct().select("id", unknown.alias("quality"), unknown.alias("toxic"))
+    if labels is not None:
+        rated = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
+        known = ids.distinct().join(rated, "id", "left")
+    chosen = stored(known.orderBy(F.expr("quality IS NULL AND toxic IS NULL"), F.xxhash64("id"), "id").limit(sample), "sample")
+    learnt = (rows.join(F.broadcast(chosen), "id").select("text", "quality", "toxic", F.xxhash64("text").alias("text_hash")).limit(sample)  # bounded by the sample size
+              .mapInArrow(describe, "buckets array<int>, shape array<double>, insults double, is_english boolean, quality int, toxic int, text_hash bigint").toArrow())
+    return spark.sparkContext.broadcast(train(learnt) if learnt.num_rows else None)
+
+
 def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int = SAMPLE_DOCUMENTS,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Probabilities that every text is of low quality and toxic, and whether to keep it (both under one half).
@@ -197,32 +219,25 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int
     others; without any text to learn from, all are kept; other columns are
     left out.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    unknown = F.lit(None).cast("int")
-    ids = rows.where("id IS NOT NULL AND text IS NOT NULL").select("id")
-    known = ids.distinct().select("id", unknown.alias("quality"), unknown.alias("toxic"))
-    if labels is not None:
-        rated = labels.groupBy(F.col(id_col).alias("id")).agg(F.max("quality").cast("int").alias("quality"), F.max("toxic").cast("int").alias("toxic"))
-        known = ids.distinct().join(rated, "id", "left")
-    chosen = stored(known.orderBy(F.expr("quality IS NULL AND toxic IS NULL"), F.xxhash64("id"), "id").limit(sample), "sample")
-    learnt = (rows.join(F.broadcast(chosen), "id").select("text", "quality", "toxic", F.xxhash64("text").alias("text_hash")).limit(sample)  # bounded by the sample size
-              .mapInArrow(describe, "buckets array<int>, shape array<double>, insults double, is_english boolean, quality int, toxic int, text_hash bigint").toArrow())
-    scorers = spark.sparkContext.broadcast(train(learnt)) if learnt.num_rows else None
+    scorers = learn(rows, labels, sample, id_col)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            x = Features.of(part.column(1))
-            chances = [1 / (1 + np.exp(-np.clip(s.logits(x), -30, 30))) for s in scorers.value] if scorers else [np.zeros(part.num_rows)] * 2
-            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, chances)], ["id", "low_quality", "toxic"])
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, chances(scorers.value, part.column(1)))], ["id", "low_quality", "toxic"])
 
     return (rows.mapInArrow(rate, f"id {kind}, low_quality double, toxic double")
             .select(F.col("id").alias(id_col), "low_quality", "toxic", ((F.col("low_quality") < 0.5) & (F.col("toxic") < 0.5)).alias("keep")))
 
 
 def drop_bad_documents(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that the classifier keeps, all columns kept.  Rows with a null id stay."""
-    bad = rate_documents(docs, labels, id_col=id_col, text_col=text_col).where("NOT keep").select(id_col)
-    return docs.join(stored(bad, "bad-documents"), id_col, "left_anti").select(*docs.columns)
+    """The documents that the classifier keeps, all columns kept.  Every row is judged by its own text, also without an id."""
+    scorers = learn(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labels, SAMPLE_DOCUMENTS, id_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col):
+            low_quality, toxic = chances(scorers.value, part.column(part.schema.get_field_index(text_col)))
+            yield part.filter(pa.array((low_quality < 0.5) & (toxic < 0.5)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -45,6 +45,13 @@ def test_hits_equal_a_search_at_every_position(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r[1]} and kept.columns == ["doc_id", "text", "n_lines"]
 
 
+def test_hit_documents_without_an_id_are_dropped(spark):
+    passage = " ".join(f"word{i}" for i in range(12))
+    bench = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    kept = drop_contaminated(documents(spark, [f"so {passage} on", "clean", None, f"and {passage}", "fine"], [None, None, None, 1, 2]), bench)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean"), (None, None), (2, "fine")}
+
+
 def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in contamination(documents(spark, ["a b"]), bench).collect()] == [(0, 2, 0, [])]
