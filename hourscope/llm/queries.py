@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourscope.llm import decontaminate, jaccard, lines, nearest, packing, quality, repeats, secret_scan, tokens, warc
+from hourscope.llm import (
+    alignment, decontaminate, jaccard, lines, nearest, packing, quality, repeats, secret_scan, tokens, warc, windows,
+)
 from hourscope.sources.tables import read_table
 
 
@@ -73,3 +75,13 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "network")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def ordered_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training windows of 2048 tokens that keep the documents' order."""
+    return windows.pack_in_order(documents(spark, data_dir))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers overlap, and a digest of the groups they form."""
+    return alignment.align_tokens(documents(spark, data_dir)).withColumnRenamed("groups", "groups_sha256")
