@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hourscope.llm import (
-    alignment, decontaminate, jaccard, lines, nearest, packing, quality, repeats, secret_scan, tokens, warc, windows,
+    alignment, decontaminate, jaccard, lines, nearest, packing, phrases, quality, repeats, secret_scan, tokens, warc,
+    windows,
 )
 from hourscope.sources.tables import read_table
 
@@ -85,3 +86,8 @@ def ordered_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how the tokens of two tokenizers overlap, and a digest of the groups they form."""
     return alignment.align_tokens(documents(spark, data_dir)).withColumnRenamed("groups", "groups_sha256")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of every language, with the counts that their score rests on."""
+    return phrases.collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
