@@ -1,17 +1,17 @@
 """Phrases of two and three words that belong together, per language.
 
 A phrase scores high if it occurs nearly as often as the parts it can be cut
-into.  All occurrences of all texts are counted, in three steps:
+into.  All occurrences of all texts are counted, in steps:
 
-1. Words are counted, and those frequent enough to be part of a phrase are
-   marked in a bitmap of fixed size.  A phrase is never more frequent than its
-   words, so the others end phrases; a word marked by chance costs work, not
-   correctness.
+1. Words are counted, then pairs, then triples.  A phrase is never more
+   frequent than its parts, so each step passes over phrases with a part that
+   was rare in the step before.  Frequent parts are marked in a bitmap of
+   fixed size; one marked by chance costs work, not correctness.
 2. Every task keeps its phrases in a trie over word ids whose leaves are hash
    tables: a leaf that grows too large bursts into two, first between words,
    then between second and third words.  When the trie is full, its largest
    subtrees leave as sorted runs, and Spark merges the runs of all tasks by
-   phrase.  Pairs are read off the same subtrees as triples.
+   phrase.
 3. Frequent phrases meet the counts of their parts in joins.
 """
 
@@ -30,10 +30,12 @@ from hourscope.session import ship_package
 
 #: Phrases in a leaf before it bursts, and in a task's whole trie before its largest subtrees leave.
 LEAF_PHRASES = 1 << 15
-TRIE_PHRASES = 1 << 20
-#: Bits of the bitmap that marks frequent words (16 MB).
+TRIE_PHRASES = 1 << 19
+#: Bits of a bitmap that marks frequent words or pairs (16 MB).
 FILTER_BITS = 1 << 27
-#: A path holds three word numbers of this many bits; 0 stands for no third word.
+#: Bytes of text that a task splits into words at once.
+SLICE_BYTES = 1 << 22
+#: A path holds up to three word numbers of this many bits.
 WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
 
@@ -113,7 +115,7 @@ def split_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def word_counts(texts: DataFrame) -> DataFrame:
     """``(id, lang, word, n)`` for every word of every language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             data, starts, ends, ids, _ = split_words(batch)
             found, first, counts = np.unique(ids, return_index=True, return_counts=True)
             body, at = data.tobytes(), text_bytes(batch.column(1))[1]
@@ -124,54 +126,62 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "id bigint, lang string, word string, n bigint").groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
 
 
-def frequent_bits(words: DataFrame) -> bytes:
-    """A bitmap with the bit of every given word set; its size does not depend on the number of words."""
+def frequent_bits(numbers: DataFrame) -> bytes:
+    """A bitmap with the bit of every ``id`` set; its size does not depend on their number."""
     bit = F.pmod("id", F.lit(FILTER_BITS)) + 1
-    parts = words.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    parts = numbers.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     out = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
     for part, bits in parts.toLocalIterator():
         out[part - 1] = np.frombuffer(bits, np.uint8)
     return out.tobytes()
 
 
-def phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """``(w1, w2, w3, a)`` for every phrase with ``least`` occurrences or more; ``w3`` is 0 for two words."""
-    marked = texts.sparkSession.sparkContext.broadcast(frequent_bits(words))
+def is_marked(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    place = ids & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def phrase_counts(texts: DataFrame, least: int, words: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """``(w1, w2, a)`` for every pair of frequent words with ``least`` occurrences or more.
+
+    With the frequent ``pairs`` given, the same for triples, ``(w1, w2, w3, a)``.
+    """
+    context = texts.sparkSession.sparkContext
+    marked = context.broadcast(frequent_bits(words))
+    # Word ids are evenly spread, so bits of two make an even number for the pair.
+    marked_pairs = pairs is not None and context.broadcast(frequent_bits(pairs.select(F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 20)).alias("id"))))
+    names = ["w1", "w2", "w3"] if pairs is not None else ["w1", "w2"]
 
     def runs(trie: PhraseTrie, numbered: list[int], keep: int) -> Iterator[pa.RecordBatch]:
         ids = np.array([0, *numbered], np.int64)
         for paths, counts in trie.spill(keep):
-            pairs = paths >> WORD_BITS
-            heads = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-            full = (paths & WORD_MASK) > 0
-            rows = np.concatenate([pairs[heads] << WORD_BITS, paths[full]])
-            totals = np.concatenate([np.add.reduceat(counts, heads), counts[full]])
-            columns = [ids[rows >> 2 * WORD_BITS], ids[rows >> WORD_BITS & WORD_MASK], ids[rows & WORD_MASK], totals]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["w1", "w2", "w3", "n"])
+            columns = [ids[paths >> level * WORD_BITS & WORD_MASK] for level in (2, 1, 0)][:len(names)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(counts)], [*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(marked.value, np.uint8)
+        pair_bits = marked_pairs and np.frombuffer(marked_pairs.value, np.uint8)
         trie, numbers = PhraseTrie(), {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             _, _, _, ids, piece = split_words(batch)
-            place = ids & (FILTER_BITS - 1)
-            frequent = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-            distinct, which = np.unique(ids[frequent], return_inverse=True)
+            frequent = is_marked(bits, ids)
+            linked = frequent[:-1] & frequent[1:] & (piece[:-1] == piece[1:])
+            if marked_pairs:
+                linked &= is_marked(pair_bits, ids[:-1] ^ (ids[1:].view(np.uint64) >> np.uint64(20)).view(np.int64))
+                linked = linked[:-1] & linked[1:]
+            starts = np.flatnonzero(linked)
+            distinct, which = np.unique(np.stack([ids[starts + i] for i in range(len(names))]), return_inverse=True)
             if len(numbers) + len(distinct) > WORD_MASK:
                 yield from runs(trie, list(numbers), 0)
                 trie, numbers = PhraseTrie(), {}
-            word = np.zeros(len(ids) + 2, np.int64)
-            word[np.flatnonzero(frequent)] = np.array([numbers.setdefault(i, len(numbers) + 1) for i in distinct.tolist()], np.int64)[which]
-            piece = np.concatenate([piece, [-1, -1]])
-            first, second, third = word[:-2], word[1:-1], word[2:]
-            pair = (first > 0) & (second > 0) & (piece[:-2] == piece[1:-1])
-            third = np.where(piece[:-2] == piece[2:], third, 0)
-            trie.add(*np.unique((first << 2 * WORD_BITS | second << WORD_BITS | third)[pair], return_counts=True))
+            number = np.array([numbers.setdefault(i, len(numbers) + 1) for i in distinct.tolist()], np.int64)
+            paths = sum(number[part] << level * WORD_BITS for part, level in zip(which, (2, 1, 0)))
+            trie.add(*np.unique(paths, return_counts=True))
             if trie.size > TRIE_PHRASES:
                 yield from runs(trie, list(numbers), TRIE_PHRASES // 2)
         yield from runs(trie, list(numbers), 0)
 
-    merged = texts.mapInArrow(run, "w1 bigint, w2 bigint, w3 bigint, n bigint").groupBy("w1", "w2", "w3").agg(F.sum("n").alias("a"))
+    merged = texts.mapInArrow(run, ", ".join(f"{name} bigint" for name in [*names, "n"])).groupBy(*names).agg(F.sum("n").alias("a"))
     return merged.where(F.col("a") >= least)
 
 
@@ -200,14 +210,12 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, to
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     all_words = stored(word_counts(texts), "word-counts")
     words = all_words.where(F.col("n") >= least)
-    phrases = stored(phrase_counts(texts, words, least), "phrase-counts")
-
     first = words.select(F.col("id").alias("w1"), "lang", F.col("word").alias("word1"), F.col("n").alias("l"))
     second = words.select(F.col("id").alias("w2"), F.col("word").alias("word2"), F.col("n").alias("r"))
-    pairs = stored(phrases.where("w3 = 0").drop("w3").join(first, "w1").join(second, "w2"), "word-pairs")
+    pairs = stored(phrase_counts(texts, least, words).join(first, "w1").join(second, "w2"), "word-pairs")
     head = pairs.select("w1", "w2", "lang", F.concat_ws(" ", "word1", "word2").alias("start"), F.col("l").alias("l1"), F.col("a").alias("l2"))
     tail = pairs.select(F.col("w1").alias("w2"), F.col("w2").alias("w3"), "word2", F.col("a").alias("r1"), F.col("r").alias("r2"))
-    triples = stored(phrases.where("w3 != 0").join(head, ["w1", "w2"]).join(tail, ["w2", "w3"]), "word-triples")
+    triples = stored(phrase_counts(texts, least, words, pairs).join(head, ["w1", "w2"]).join(tail, ["w2", "w3"]), "word-triples")
     scored = triples.select("lang", F.concat_ws(" ", "start", "word2").alias("phrase"), "a", "l1", "r1", "l2", "r2",
                             cut_score("a", "l1", "r1").alias("s1"), cut_score("a", "l2", "r2").alias("s2"))
     weaker = lambda one, two: F.when(F.col("s2") < F.col("s1"), F.col(two)).otherwise(F.col(one))
