@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourscope.operators.neighbors import exact_quantiles, features_array, knn
+from hourscope.session import cut_lineage
 
 LOF_FEATURES = ["hours", "daily_total_hours", "daily_entry_count", "emp_z_score_daily", "dept_z_score_daily",
                 "entry_z_score", "is_weekend", "weekly_total_hours", "monthly_total_hours", "task_rarity_score",
@@ -82,8 +83,8 @@ def local_outlier_factor(features: DataFrame, cols: list[str] = LOF_FEATURES, k_
     """LOF per entry with k = max(2, min(20, n − 1)); flag above the upload's 95th percentile."""
     pts = points(features, cols)
     sizes = upload_sizes(pts).withColumn("k", F.greatest(F.lit(2), F.least(F.lit(k_max), F.col("n") - 1)))
-    edges = knn(pts, pts, k_max, exclude_self=True).join(sizes, "upload_id", "inner") \
-        .filter((F.col("rank") <= F.col("k")) & (F.col("n") >= MIN_POINTS))
+    edges = cut_lineage(knn(pts, k_max).join(sizes, "upload_id", "inner")
+                        .filter((F.col("rank") <= F.col("k")) & (F.col("n") >= MIN_POINTS)))
     kdist = edges.filter(F.col("rank") == F.col("k")).select(
         "upload_id", F.col("row_index").alias("neighbor_row_index"), F.col("distance").alias("_kd"))
     reach = edges.join(kdist, ["upload_id", "neighbor_row_index"], "inner").withColumn(
@@ -107,7 +108,7 @@ def dbscan_noise(features: DataFrame, cols: list[str] = DBSCAN_FEATURES, min_eps
     scaled = standard_scale(features.select("upload_id", "row_index", *cols), cols)
     pts = points(scaled, [f"{c}_scaled" for c in cols])
     sizes = upload_sizes(pts)
-    edges = knn(pts, pts, MIN_POINTS - 1, exclude_self=True)
+    edges = cut_lineage(knn(pts, MIN_POINTS - 1))
     d5 = edges.filter(F.col("rank") == MIN_POINTS - 1).select("upload_id", "row_index", F.col("distance").alias("d5"))
     eps = exact_quantiles(d5, ["upload_id"], "d5", {"_q": eps_quantile}).select(
         "upload_id", F.greatest(F.lit(min_eps), F.col("_q")).alias("eps"))
@@ -142,14 +143,16 @@ def dbscan_projected_noise(features: DataFrame, cols: list[str] = DBSCAN_FEATURE
     pts = points(scaled, [f"{c}_scaled" for c in cols])
     sample = seeded_sample(pts, sample_size, seed).drop("sample_rank")
     s_sizes = upload_sizes(sample)
-    s_edges = knn(sample, sample, MIN_POINTS - 1, exclude_self=True)
+    s_edges = cut_lineage(knn(sample, MIN_POINTS - 1))
     s_d5 = s_edges.filter(F.col("rank") == MIN_POINTS - 1).select("upload_id", "row_index", F.col("distance").alias("d5"))
     s_eps = s_sizes.select("upload_id", F.lit(float(eps)).alias("eps"))
     s_noise = _noise_from_edges(sample, s_sizes, s_edges, s_d5, s_eps)
     clean = sample.join(s_noise.filter(F.col("dbscan_noise") == 0).select("upload_id", "row_index"),
                         ["upload_id", "row_index"], "left_semi")
     clean_n = upload_sizes(clean).withColumnRenamed("n", "_clean")
-    nearest = knn(pts, clean, 1, exclude_self=False).select("upload_id", "row_index", F.col("distance").alias("_dist"))
+    marked = pts.join(clean.select("upload_id", "row_index", F.lit(True).alias("_clean")), ["upload_id", "row_index"], "left")
+    marked = marked.withColumn("known", F.coalesce("_clean", F.lit(False)))
+    nearest = knn(marked, 1, exclude_self=False).select("upload_id", "row_index", F.col("distance").alias("_dist"))
     in_sample = s_noise.select("upload_id", "row_index", F.col("dbscan_noise").alias("_snoise"))
     cut = exact_quantiles(nearest.join(in_sample, ["upload_id", "row_index"], "left_semi"), ["upload_id"], "_dist",
                           {"_p95": 0.95}).select("upload_id", F.greatest(F.lit(0.75), F.col("_p95")).alias("_cut"))

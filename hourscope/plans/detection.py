@@ -40,7 +40,7 @@ def seeded_sample(spark: SparkSession, data_dir: str, k: int = 20000, seed: int
 def knn_join(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     pts = detectors.points(feature_table(spark, data_dir, detectors.LOF_FEATURES), detectors.LOF_FEATURES)
     pts = cut_lineage(pts)
-    return knn(pts, pts, k, exclude_self=True)
+    return knn(pts, k)
 
 
 def local_outlier_factor(spark: SparkSession, data_dir: str) -> DataFrame:

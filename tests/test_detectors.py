@@ -37,7 +37,7 @@ def _brute_knn(x, k):
 @pytest.mark.parametrize("block", [16, 2048])
 def test_knn_matches_brute_force(spark, cloud, block):
     df, xs = cloud
-    got = knn(df, df, 6, True, block_size=block).toPandas()
+    got = knn(df, 6, block_size=block).toPandas()
     for upload, x in xs.items():
         _, order = _brute_knn(x, 6)
         g = got[got.upload_id == upload].sort_values(["row_index", "rank"])
