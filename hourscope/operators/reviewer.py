@@ -161,67 +161,6 @@ def score_logistic(rows: DataFrame, beta: DataFrame) -> DataFrame:
     return joined.select("upload_id", "row_index", (1.0 / (1.0 + F.exp(-eta))).alias("reviewer_proba"))
 
 
-SPREAD_NEIGHBOURS = 32
-SPREAD_ALPHA = 0.2
-SPREAD_GAMMA = 20.0
-SPREAD_ROUNDS = 8
-
-
-def label_spreading(rows: DataFrame, k: int = SPREAD_NEIGHBOURS, rounds: int = SPREAD_ROUNDS) -> DataFrame:
-    """RBF label spreading per upload over the exact k-nearest-neighbour graph.
-
-    ``W(i, j) = exp(-20 |xi - xj|^2)`` on the symmetrised neighbour graph (the
-    kernel is negligible beyond it), ``S = D^-1/2 W D^-1/2`` and
-    ``F <- 0.2 S F + 0.8 Y`` repeated ``rounds`` times (the error shrinks as
-    0.2^rounds).  Each round is one join and one grouped sum over the edges.
-    Prediction is the kernel-weighted mean of the normalised ``F`` over the
-    point's neighbours and itself (weight 1); rows with no weight give 0.5.
-    """
-    from hourscope.operators.neighbors import knn
-
-    pts = rows.select("upload_id", "row_index", F.slice("z", 1, F.size("z") - 1).alias("x"), "label")
-    pts = cut_lineage(pts)
-    edges = knn(pts, pts, k, exclude_self=True).select("upload_id", "row_index", "neighbor_row_index", "distance")
-    both = edges.unionByName(edges.select("upload_id", F.col("neighbor_row_index").alias("row_index"),
-                                          F.col("row_index").alias("neighbor_row_index"), "distance"))
-    both = both.dropDuplicates(["upload_id", "row_index", "neighbor_row_index"])
-    # Scaling W by one constant per upload leaves S unchanged and avoids underflow.
-    shift = both.groupBy("upload_id").agg(F.min(F.col("distance") ** 2).alias("_d0"))
-    w = both.join(shift, "upload_id").withColumn(
-        "w", F.exp(-SPREAD_GAMMA * (F.col("distance") ** 2 - F.col("_d0"))))
-    deg = w.groupBy("upload_id", "row_index").agg(F.sum("w").alias("_deg"))
-    ndeg = deg.select("upload_id", F.col("row_index").alias("neighbor_row_index"), F.col("_deg").alias("_ndeg"))
-    s = cut_lineage(w.join(deg, ["upload_id", "row_index"]).join(ndeg, ["upload_id", "neighbor_row_index"])
-                    .select("upload_id", "row_index", "neighbor_row_index",
-                            F.when((F.col("_deg") > 0) & (F.col("_ndeg") > 0),
-                                   F.col("w") / F.sqrt(F.col("_deg") * F.col("_ndeg"))).otherwise(0.0).alias("s")))
-    y = pts.select("upload_id", "row_index", F.when(F.col("label") == 0, 1.0).otherwise(0.0).alias("y0"),
-                   F.when(F.col("label") == 1, 1.0).otherwise(0.0).alias("y1"))
-    f = cut_lineage(y.select("upload_id", "row_index", (0.8 * F.col("y0")).alias("f0"),
-                             (0.8 * F.col("y1")).alias("f1")))
-    for _ in range(rounds):
-        nf = f.select("upload_id", F.col("row_index").alias("neighbor_row_index"), "f0", "f1")
-        spread = s.join(nf, ["upload_id", "neighbor_row_index"]).groupBy("upload_id", "row_index").agg(
-            F.sum(F.col("s") * F.col("f0")).alias("_s0"), F.sum(F.col("s") * F.col("f1")).alias("_s1"))
-        f = cut_lineage(y.join(spread, ["upload_id", "row_index"], "left").select(
-            "upload_id", "row_index",
-            (SPREAD_ALPHA * F.coalesce("_s0", F.lit(0.0)) + (1 - SPREAD_ALPHA) * F.col("y0")).alias("f0"),
-            (SPREAD_ALPHA * F.coalesce("_s1", F.lit(0.0)) + (1 - SPREAD_ALPHA) * F.col("y1")).alias("f1")))
-    tot = F.col("f0") + F.col("f1")
-    p1 = f.select("upload_id", "row_index", F.when(tot > 0, F.col("f1") / tot).alias("p1"))
-    kern = both.select("upload_id", "row_index", "neighbor_row_index",
-                       F.exp(-SPREAD_GAMMA * F.col("distance") ** 2).alias("kw"))
-    kern = kern.unionByName(pts.select("upload_id", "row_index", F.col("row_index").alias("neighbor_row_index"),
-                                       F.lit(1.0).alias("kw")))
-    np1 = p1.select("upload_id", F.col("row_index").alias("neighbor_row_index"), F.col("p1").alias("_np1"))
-    pred = kern.join(np1, ["upload_id", "neighbor_row_index"], "left").groupBy("upload_id", "row_index").agg(
-        F.sum(F.when(F.col("_np1").isNotNull(), F.col("kw"))).alias("_kw"),
-        F.sum(F.col("kw") * F.col("_np1")).alias("_kp"))
-    proba = F.when(F.col("_kw") > 0, F.col("_kp") / F.col("_kw")).otherwise(F.lit(0.5))
-    return pts.select("upload_id", "row_index").join(pred, ["upload_id", "row_index"], "left").select(
-        "upload_id", "row_index", F.coalesce(proba, F.lit(0.5)).alias("reviewer_proba"))
-
-
 def save_model(encoded: DataFrame, upload_id: int, path: str, cols: list[str] = REVIEWER_FEATURES) -> None:
     """Fit logistic regression on one upload and save encoders, scaler and coefficients as Parquet tables."""
     train = encoded.filter(F.col("upload_id") == upload_id)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourscope.operators import detectors, forest, reviewer
 from hourscope.operators.reviewer import label_column
+from hourscope.operators.spreading import label_spreading
 from hourscope.operators.neighbors import knn
 from hourscope.plans.features import entry_features
 from hourscope.plans.workload import load_clean_entries
@@ -112,7 +113,7 @@ def reviewer_label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = labelled_features(spark, data_dir)
     kinds = reviewer.model_select(feats).filter(F.col("model_kind") == "label_spreading").select("upload_id")
     rows = cut_lineage(reviewer.design_matrix(feats.join(kinds, "upload_id", "left_semi")))
-    return reviewer.label_spreading(rows)
+    return label_spreading(rows)
 
 
 def reviewer_model_reuse(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
