@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourscope.functions.text import coerce_hours, month_start, tidy
+from hourscope.sources.store import write_partitioned
 
 TEXT_FIELDS = ["department", "employee", "month", "client", "product", "task", "notes",
                "reviewer_comment"]
@@ -78,14 +79,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def write_clean_entries(raw: DataFrame, entries_path: str, quarantine_path: str) -> None:
     """Write clean entries partitioned by upload, and the dropped lines beside them.
 
-    Dynamic partition overwrite replaces only the uploads present in this run,
-    so reprocessing an upload is idempotent.
+    Only the uploads present in this run are replaced, so reprocessing an
+    upload is idempotent.
     """
-    spark = raw.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    tidied = tidy_lines(raw)
-    clean_from_tidied(tidied).write.mode("overwrite").partitionBy("upload_id").parquet(entries_path)
-    (tidied.filter(F.col("drop_reason").isNotNull())
-     .select("upload_id", "row_index", F.col("drop_reason").alias("reason"), "employee", "client",
-             "month", F.col("hours_raw").alias("hours"))
-     .write.mode("overwrite").partitionBy("upload_id").parquet(quarantine_path))
+    write_partitioned(clean_entries(raw).select(*ENTRY_COLUMNS), entries_path)
+    write_partitioned(quarantine(raw), quarantine_path)

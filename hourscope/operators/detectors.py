@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourscope.operators.neighbors import exact_quantiles, features_array, knn
+from hourscope.operators.ranking import leading_rows
 from hourscope.session import cut_lineage
 
 LOF_FEATURES = ["hours", "daily_total_hours", "daily_entry_count", "emp_z_score_daily", "dept_z_score_daily",
@@ -53,9 +54,10 @@ def sample_hash(seed: int, *cols: str) -> Column:
 def seeded_sample(df: DataFrame, k: int = 20000, seed: int = 42) -> DataFrame:
     """min(k, n) rows per upload chosen by the smallest key hashes; ``sample_rank`` is the order.
 
-    The ``<= k`` filter on ``row_number`` is planned as a per-task partial
-    limit, so at most k rows per upload and task are shuffled.
+    Counts of the leading bits of the hashes tell which rows can be among the
+    first k, so hardly more than those are sorted.
     """
+    df = leading_rows(df, ["upload_id"], F.shiftright(sample_hash(seed, "upload_id", "row_index"), 48), k)
     w = Window.partitionBy("upload_id").orderBy(sample_hash(seed, "upload_id", "row_index"), "row_index")
     return df.withColumn("sample_rank", F.row_number().over(w)).filter(F.col("sample_rank") <= k)
 

@@ -36,6 +36,20 @@ def positions_within(df: DataFrame, group: list[str], order: list[Column], out:
             .drop("_pid", "_local", "_first", "_offset"))
 
 
+def leading_rows(df: DataFrame, group: list[str], bucket: Column, k: int) -> DataFrame:
+    """Only the rows in the lowest buckets that together hold the first ``k`` rows of each group.
+
+    ``bucket`` must rise with the order that the rows will be ranked in.  Its
+    counts tell how far to read, so that what is sorted afterwards grows with
+    ``k`` and not with the group.
+    """
+    df = df.withColumn("_bucket", bucket)
+    counts = df.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(F.col("_before") < k)
+    return df.join(wanted.select(*group, "_bucket"), [*group, "_bucket"], "left_semi").drop("_bucket")
+
+
 def top_within(df: DataFrame, group: list[str], order: list[Column], k: int, out: str = "position") -> DataFrame:
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(out, F.row_number().over(w).cast("long")).filter(F.col(out) <= k)

@@ -17,7 +17,7 @@ from hourscope.operators.spreading import label_spreading
 from hourscope.operators.neighbors import knn
 from hourscope.plans.features import entry_features
 from hourscope.plans.workload import load_clean_entries
-from hourscope.session import cut_lineage
+from hourscope.session import cut_lineage, path_exists, scratch_path
 
 
 def feature_table(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_sample(spark: SparkSession, data_dir: str, k: int = 20000, seed: int = 42) -> DataFrame:
-    entries = load_clean_entries(spark, data_dir).select("upload_id", "row_index")
+    entries = cut_lineage(load_clean_entries(spark, data_dir).select("upload_id", "row_index"))
     return detectors.seeded_sample(entries, k, seed).select("upload_id", "row_index",
                                                              F.col("sample_rank").cast("int"))
 
@@ -75,7 +75,7 @@ def reviewer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry features with reviewer labels and target encodings, checkpointed."""
-    feats = entry_features(load_clean_entries(spark, data_dir)).withColumn("label", label_column())
+    feats = entry_features(load_clean_entries(spark, data_dir))
     cols = [c for c in reviewer.REVIEWER_FEATURES if not c.endswith("_enc")]
     base = feats.select("upload_id", "row_index", "label", *reviewer.ENCODED_FIELDS, *cols)
     return cut_lineage(reviewer.target_encode(base))
@@ -122,15 +122,11 @@ def reviewer_model_reuse(spark: SparkSession, data_dir: str, model_dir: str | No
 
     When ``model_dir`` already holds a model it is reused as is; nothing is retrained.
     """
-    import os
-
-    from hourscope.session import scratch_path
-
     model_dir = model_dir or scratch_path(spark, "reviewer-model")
-    feats = entry_features(load_clean_entries(spark, data_dir)).withColumn("label", label_column())
+    feats = entry_features(load_clean_entries(spark, data_dir))
     cols = [c for c in reviewer.REVIEWER_FEATURES if not c.endswith("_enc")]
     base = cut_lineage(feats.select("upload_id", "row_index", "label", *reviewer.ENCODED_FIELDS, *cols))
-    if not os.path.exists(f"{model_dir}/model"):
+    if not path_exists(spark, f"{model_dir}/model"):
         kinds = reviewer.model_select(base)
         first = kinds.filter(F.col("model_kind") == "logistic_regression").agg(F.min("upload_id")).first()[0]
         if first is None:

@@ -27,6 +27,7 @@ from hourscope.operators.entry_stats import (
     CLAIM, claim_counts, task_rarity_column, workload_flag_columns,
 )
 from hourscope.operators.peers import with_peer_comparison
+from hourscope.operators.reviewer import label_column
 from hourscope.operators.streaks import (
     with_exact8_streak, with_over9_streak, with_overtime_streak, with_weekend_frequency,
 )
@@ -85,9 +86,10 @@ def entry_features(entries: DataFrame) -> DataFrame:
     """One row per clean entry with every feature the detectors and rules read.
 
     The clean entries are checkpointed first: they feed the day rollup, four
-    grouped statistics and the final join.
+    grouped statistics and the final join.  Of the reviewer's comment only the
+    label stays, and of the notes nothing, so the long texts are not stored.
     """
-    entries = cut_lineage(entries)
+    entries = cut_lineage(entries.withColumn("label", label_column()).drop("notes", "reviewer_comment"))
     days = cut_lineage(day_features(entries).select(*DAY, *DAY_FEATURE_COLUMNS))
     claims = claim_counts(entries).join(days, DAY, "left")
     out = entries.join(claims, CLAIM, "left")

@@ -15,26 +15,33 @@ from hourscope.functions.catalogue import (
     severity_rank,
 )
 from hourscope.functions.text import exact_hours_sum
-from hourscope.operators.ranking import positions_within, top_within
+from hourscope.operators.ranking import leading_rows, positions_within, top_within
 from hourscope.session import scratch_path
 from hourscope.sources import store
 from hourscope.sources.tables import stored_findings, stored_summaries, upload_events
-from hourscope.streaming.status import current_status
+from hourscope.streaming.status import apply_status_batch, current_status, read_status
 
 SEVERITY_ORDER = ["CRITICAL", "HIGH", "MODERATE", "LOW"]
 
 
+def score_step() -> F.Column:
+    """Rises as scores fall, in hundredths."""
+    return -F.floor(F.col("composite_score") * 100)
+
+
 def _findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored findings, each ``finding_id`` once (the key is unique; copies are dropped defensively)."""
+    """Stored findings; ``finding_id`` is unique."""
     return stored_findings(spark, data_dir)
 
 
-def findings_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.typed_findings(_findings(spark, data_dir))
+def findings_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the stored findings into a table partitioned by upload; a rerun replaces an upload's rows."""
+    return store.published(store.typed_findings(_findings(spark, data_dir)), out_dir or scratch_path(spark, "findings"))
 
 
-def summaries_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.typed_summaries(stored_summaries(spark, data_dir))
+def summaries_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the stored summaries into a table partitioned by upload; a rerun replaces an upload's rows."""
+    return store.published(store.typed_summaries(stored_summaries(spark, data_dir)), out_dir or scratch_path(spark, "summaries"))
 
 
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +54,14 @@ METRICS = [("Total Entries", "total_entries"), ("Critical", "critical_count"), (
            ("Employees", "employee_count"), ("Departments", "department_count")]
 
 
-def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine headline metrics per upload from its newest summary, as a long table."""
+def report_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nine headline metrics per upload from its newest summary, written as one sheet an upload."""
+    metrics = headline_metrics(spark, data_dir)
+    store.write_sheet(metrics, f"{out_dir or scratch_path(spark, 'sheets')}/metrics")
+    return metrics
+
+
+def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = store.newest_summaries(stored_summaries(spark, data_dir))
     rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(name).alias("metric"),
                               F.col(col).cast("double").alias("value"))
@@ -56,8 +69,17 @@ def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.select("upload_id", F.inline(rows))
 
 
-def report_findings_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All findings with rules as text and signals as JSON text; ``is_critical`` marks the critical sheet."""
+def report_findings_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All findings as text, written as two sheets an upload: all, and those with ``is_critical``."""
+    out_dir = out_dir or scratch_path(spark, "sheets")
+    lines = finding_lines(spark, data_dir)
+    store.write_sheet(lines, f"{out_dir}/all-findings")
+    store.write_sheet(lines.where("is_critical"), f"{out_dir}/critical-findings")
+    return lines
+
+
+def finding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All findings with rules as text and signals as JSON text."""
     f = _findings(spark, data_dir)
     return f.select(
         "finding_id", "upload_id", "row_index", "employee", "department", "date", "hours", "task", "client",
@@ -68,12 +90,15 @@ def report_findings_export(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("severity") == "CRITICAL").alias("is_critical"))
 
 
-def report_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_severity_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Findings per severity, zero-filled, written as one sheet an upload."""
     f = _findings(spark, data_dir)
     counts = f.groupBy("upload_id").agg(*[F.count_if(F.col("severity") == s).alias(s) for s in SEVERITY_ORDER])
     rows = F.array(*[F.struct(F.lit(s).alias("severity"), F.col(s).cast("long").alias("findings"))
                      for s in SEVERITY_ORDER])
-    return counts.select("upload_id", F.inline(rows))
+    sheet = counts.select("upload_id", F.inline(rows))
+    store.write_sheet(sheet, f"{out_dir or scratch_path(spark, 'sheets')}/severities")
+    return sheet
 
 
 REPORT_SHEETS = ["Summary", "All Findings", "Critical Items", "Charts"]
@@ -89,9 +114,9 @@ def write_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     newest = store.newest_summaries(stored_summaries(spark, data_dir))
     line = lambda *columns: F.to_csv(F.struct(*columns))
     no_score, no_id = F.lit(None).cast("double").alias("composite_score"), F.lit(None).cast("long").alias("finding_id")
-    metrics = report_metrics(spark, data_dir).select(
+    metrics = headline_metrics(spark, data_dir).select(
         "upload_id", F.lit(1).alias("position"), no_score, F.col("position").cast("long").alias("finding_id"), line("metric", "value").alias("line"))
-    findings = report_findings_export(spark, data_dir).join(newest.select("upload_id"), "upload_id", "left_semi")
+    findings = finding_lines(spark, data_dir).join(newest.select("upload_id"), "upload_id", "left_semi")
     columns = [c for c in findings.columns if c not in ("upload_id", "is_critical")]
     sheets = F.explode(F.when(F.col("is_critical"), F.array(F.lit(2), F.lit(3))).otherwise(F.array(F.lit(2))))
     listed = findings.select("upload_id", sheets.alias("position"), "composite_score", "finding_id", line(*columns).alias("line"))
@@ -144,8 +169,8 @@ def upload_results(spark: SparkSession, data_dir: str, limit: int = 10000, offse
     newest = store.newest_summaries(stored_summaries(spark, data_dir)).select(
         "upload_id", "summary_id", "total_entries")
     order = [F.desc("composite_score"), F.asc("row_index"), F.asc("finding_id")]
-    page = top_within(_findings(spark, data_dir).select("upload_id", "finding_id", "composite_score", "row_index"),
-                      ["upload_id"], order, offset + limit).filter(F.col("position") > offset)
+    scores = _findings(spark, data_dir).select("upload_id", "finding_id", "composite_score", "row_index")
+    page = top_within(leading_rows(scores, ["upload_id"], score_step(), offset + limit), ["upload_id"], order, offset + limit).filter(F.col("position") > offset)
     ids = page.groupBy("upload_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "finding_id"))).alias("_p"))
     out = status.join(newest, "upload_id", "left").join(ids, "upload_id", "left")
@@ -348,6 +373,7 @@ def findings_page(spark: SparkSession, data_dir: str, limit: int = 10000, offset
     limit = max(1, min(int(limit), 500000))
     offset = max(0, int(offset))
     f = _findings(spark, data_dir).select("upload_id", "finding_id", "row_index", "composite_score", "severity")
+    f = leading_rows(f, ["upload_id"], score_step(), offset + limit)
     page = top_within(f, ["upload_id"], [F.desc("composite_score"), F.asc("finding_id")], offset + limit)
     return page.filter(F.col("position") > offset).select(
         "upload_id", "position", "finding_id", "row_index", "composite_score", "severity")
@@ -390,8 +416,6 @@ def findings_sort(spark: SparkSession, data_dir: str, key: str = "employee", dir
         k = severity_rank("severity")
     elif key == "date":
         k = store.parse_date("date")
-    elif key in ("employee", "department", "explanation"):
-        k = F.col(key).cast("binary") if False else F.col(key)
     else:
         k = F.col(key)
     f = f.withColumn("_k", k)
@@ -410,5 +434,8 @@ def findings_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy("upload_id", "date", "finding_id")
 
 
-def upload_status_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_status(upload_events(spark, data_dir))
+def upload_status_ledger(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Add the events to the append-only event table below ``work_dir`` and publish every upload's current state."""
+    work_dir = work_dir or scratch_path(spark, "upload-status")
+    apply_status_batch(upload_events(spark, data_dir), f"{work_dir}/events", f"{work_dir}/state")
+    return read_status(spark, f"{work_dir}/state")

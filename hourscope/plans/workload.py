@@ -25,6 +25,7 @@ from hourscope.operators.zscores import (
     with_daily_zscore, with_department_zscore, with_entry_zscore, with_period_zscores,
 )
 from hourscope.plans.features import entry_features as build_entry_features
+from hourscope.session import scratch_path
 from hourscope.sources.tables import timesheet_entries
 
 
@@ -32,9 +33,17 @@ def load_clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_entries(timesheet_entries(spark, data_dir))
 
 
-def clean_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit-ready entries: tidy text, coerced hours, total/invalid lines dropped."""
-    return load_clean_entries(spark, data_dir).select(*cleaning.ENTRY_COLUMNS)
+def clean_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit-ready entries: tidy text, coerced hours, total/invalid lines dropped.
+
+    They are written to ``out_dir``, partitioned by upload, with the dropped
+    lines and their reasons beside them.
+    """
+    out_dir = out_dir or scratch_path(spark, "clean-entries")
+    raw = timesheet_entries(spark, data_dir)
+    cleaning.write_clean_entries(raw, f"{out_dir}/entries", f"{out_dir}/dropped")
+    schema = cleaning.clean_entries(raw).select(*cleaning.ENTRY_COLUMNS).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/entries").select(*cleaning.ENTRY_COLUMNS)
 
 
 def total_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

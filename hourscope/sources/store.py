@@ -97,10 +97,13 @@ def write_partitioned(df: DataFrame, path: str, *more_keys: str, keep_order: boo
      .partitionBy("upload_id", *more_keys).parquet(path))
 
 
-def write_findings(findings: DataFrame, path: str) -> None:
-    """Findings table partitioned by upload; a rerun replaces an upload's rows."""
-    write_partitioned(findings.dropDuplicates(["finding_id"]), path)
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Write a table partitioned by upload, replacing the uploads in ``df``, and read it back."""
+    write_partitioned(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_summaries(summaries: DataFrame, path: str) -> None:
-    write_partitioned(summaries.dropDuplicates(["summary_id"]), path)
+def write_sheet(df: DataFrame, path: str) -> None:
+    """One CSV sheet with a header for every upload; a rerun replaces an upload's sheet."""
+    (df.repartition("upload_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).option("escape", '"').partitionBy("upload_id").csv(path))

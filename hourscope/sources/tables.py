@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 TIMESHEET_ENTRIES = "timesheet_entries"
 SHEET_ROWS = "sheet_rows"
 UPLOAD_EVENTS = "upload_events"
+UNLABELLED_ROWS = "unlabelled_rows"
 STORED_FINDINGS = "stored_findings"
 STORED_SUMMARIES = "stored_summaries"
 
@@ -37,6 +38,10 @@ def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SHEET_ROWS)
 
 
+def unlabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, UNLABELLED_ROWS)
+
+
 def upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, UPLOAD_EVENTS)
 
