@@ -49,7 +49,7 @@ def sketch_size(percent: int) -> int:
         spare = size - size // 4
         if sum(comb(size, k) * miss**k * (1 - miss) ** (size - k) for k in range(spare, size + 1)) < 1e-12:
             return size
-    return 512
+    raise ValueError(f"sketches cannot find links at {percent} % without loss")
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> Iterator[np.ndarray]:
