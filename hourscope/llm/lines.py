@@ -2,7 +2,7 @@
 
 Lines are exploded, normalised and hashed; the distinct documents of each hash
 are counted; lines over the threshold are dropped everywhere but in one
-document; the rest are put together again in their order.  All steps are
+document; what stands between their positions is put together again.  All steps are
 DataFrame functions.  Documents are counted in two stages, so a line that a
 third of all documents hold is summed in many tasks, and the frequent lines
 are a table of their own, so that adaptive execution can split their join.
@@ -59,27 +59,29 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     documents, all columns kept, with the new text; or with ``report`` the id,
     n_lines, n_dropped and the new text.  A null text is one empty line (and
     stays null in the documents); rows with a null id count as no document and
-    stay as they are; repeated rows are one document.
+    stay as they are; repeated rows are one document.  The work grows in
+    proportion to a text's lines, however long it is.
     """
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs[id_col].alias("id"), docs[text_col].alias("text"))
-    keys = rows.select("id", F.explode(lines).alias("line")).select("id", line_key(F.col("line")).alias("line"))
+    # Rows may share an id and differ in their text, so a position belongs to both.
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    keys = rows.select("id", "text_hash", F.posexplode(lines).alias("at", "line")).withColumn("line", line_key(F.col("line")))
     keys = stored(keys.where((F.length("line") >= min_chars) & F.col("id").isNotNull())
-                  .select("id", F.xxhash64("line").alias("line_hash"), F.xxhash64(F.lit("second"), "line").alias("check_hash")), "line-keys")
+                  .select("id", "text_hash", "at", F.xxhash64("line").alias("line_hash"), F.xxhash64(F.lit("second"), "line").alias("check_hash")),
+                  "line-keys")
     frequent = stored(keys.groupBy("line_hash", "check_hash").agg(F.count_distinct("id").alias("n"), F.max("id").alias("keeper"))
                       .where(F.col("n") >= min_docs).drop("n"), "frequent-lines")
     dropped = (keys.join(frequent, ["line_hash", "check_hash"]).where(F.col("id") != F.col("keeper"))
-               .groupBy("id").agg(F.collect_set("line_hash").alias("dropped")))
+               .groupBy("id", "text_hash").agg(F.sort_array(F.collect_set("at")).alias("dropped")))
 
-    def stays(line: Column) -> Column:
-        key = line_key(line)
-        return (F.length(key) < min_chars) | ~F.array_contains(F.col("dropped"), F.xxhash64(key))
-
-    kept = F.when(F.col("dropped").isNull(), lines).otherwise(F.filter(lines, stays))
-    out = rows.join(dropped.hint("shuffle_hash"), "id", "left").withColumn("kept", kept)
+    out = rows.join(dropped.hint("shuffle_hash"), ["id", "text_hash"], "left").withColumn("lines", lines)
+    before, after = F.concat(F.array(F.lit(-1)), "dropped"), F.concat("dropped", F.array(F.size("lines")))
+    between = F.zip_with(before, after, lambda last, following: F.slice("lines", last + 2, following - last - 1))
+    out = out.withColumn("kept", F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.flatten(between)))
     new_text = F.array_join("kept", "\n")
     if report:
-        return out.select(F.col("id").alias(id_col), F.size(lines).cast("long").alias("n_lines"),
-                          (F.size(lines) - F.size("kept")).cast("long").alias("n_dropped"), new_text.alias(text_col))
+        return out.select(F.col("id").alias(id_col), F.size("lines").cast("long").alias("n_lines"),
+                          (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"), new_text.alias(text_col))
     text = F.when(F.col("text").isNotNull(), new_text)
     return out.select(*(text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))

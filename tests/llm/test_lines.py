@@ -40,5 +40,19 @@ def test_documents_keep_their_columns_and_odd_rows(spark):
     assert lines.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_long_texts_of_repeated_lines(spark):
+    """Made-up texts of 60,000 lines, nearly all repeated; comparing every line with every other would take hours."""
+    long = "\n".join(f"{NOTICE} {i}" if i % 3 else "own" for i in range(60_000))
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in lines.drop_repeated_lines(documents(spark, [long] * 5), report=True).collect()}
+    own = "\n".join(["own"] * 20_000)
+    assert got == {**{i: (60_000, 40_000, own) for i in range(4)}, 4: (60_000, 0, long)}
+
+
+def test_one_id_with_two_texts(spark):
+    """Rows that share an id lose their own lines, wherever these stand."""
+    docs = documents(spark, [NOTICE, f"a\n{NOTICE}\nb", NOTICE, NOTICE, NOTICE, NOTICE], [1, 1, 2, 3, 4, 5])
+    assert sorted(r.text for r in lines.drop_repeated_lines(docs).collect()) == ["", "", "", "", NOTICE, "a\nb"]
+
+
 def test_whole_table_equals_sql(spark, tiny_dir):
     assert assert_same(queries.repeated_lines(spark, tiny_dir), duck(tiny_dir), lines.REPEATED_LINES_SQL, ["doc_id"]) > 0
