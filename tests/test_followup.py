@@ -64,3 +64,44 @@ def test_texts_follow_values_and_limits(spark):
     assert row.select(explain.flag_reason(RuleLimits(overtime_day=9.5))).first()[0].endswith("limit 9.5")
     plain = row.selectExpr("* EXCEPT (rules, peer_ratio)", "CAST(array() AS array<string>) AS rules", "1D AS peer_ratio")
     assert plain.select(explain.flag_reason()).first()[0] == "score 11.5 of 100"
+
+
+def test_corrections_are_compared_with_the_upload_before(spark, workdir):
+    monday, tuesday = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    bob = [_row("Bob", day, 8, upload=u) for day in (monday, tuesday) for u in (1, 2, 3)]
+    _write(spark, workdir, bob + [_row("Ann", monday, 30, upload=1), _row("Ann", monday, 17, upload=2), _row("Ann", monday, 11, task="", upload=3),
+                                  _row("Ann", tuesday, 17, upload=3)])
+    got = {(r.employee, r.work_date): r for r in followup.correction_effect(spark, workdir).collect()}
+    ann = got["Ann", monday]
+    assert (ann.upload_id, ann.replaced_upload_id) == (3, 2) and ("Ann", tuesday) not in got
+    assert "R03" in ann.resolved and {"R05", "R13"} <= set(ann.added) and not set(ann.resolved) & set(ann.remaining)
+    assert all(list(rules) == sorted(set(rules)) for r in got.values() for rules in (r.resolved, r.remaining, r.added))
+
+
+def test_missing_days_run_over_the_weekend(spark, workdir):
+    days = [dt.date(2024, 3, d) for d in (7, 8, 9, 11, 12)]  # Thursday to Tuesday
+    rows = [_row(name, day, 8) for name in ("Ann", "Bob") for day in days]
+    rows += [_row("Cid", days[0], 8), _row("CID", days[4], 0, upload=2), _row("Dan", days[1], 8), _row("Ann", dt.date(2024, 3, 13), 8)]
+    _write(spark, workdir, rows)
+    got = sorted(tuple(r) for r in followup.missing_workdays(spark, workdir).collect())
+    assert got == [(1, "cid", days[1], days[3], 2), (1, "dan", days[0], days[0], 1), (1, "dan", days[3], days[4], 2)]
+
+
+def test_utilisation_counts_resubmitted_hours_once(spark, workdir):
+    day = dt.date(2024, 1, 31)
+    _write(spark, workdir, [_row("Ann", day, 8), _row("Ann", day, 6, upload=2), _row("Ann", day, 2, task="Annual leave", upload=2),
+                            _row("ann", day, 0.1, dep="IT"), _row("Bob", day, 0, dep="HR"), _row("Bob", dt.date(2024, 2, 1), 4)])
+    got = {(r.year_month, r.department): (r.hours, r.billable_hours, r.employees) for r in followup.monthly_utilisation(spark, workdir).collect()}
+    assert got == {("2024-01", "Ops"): (8.0, 6.0, 1), ("2024-01", "IT"): (0.1, 0.1, 1), ("2024-01", "HR"): (0.0, 0.0, 1), ("2024-01", None): (8.1, 6.1, 2),
+                   ("2024-02", "Ops"): (4.0, 4.0, 1), ("2024-02", None): (4.0, 4.0, 1)}
+
+
+def test_ranking_quality_counts_ties_half(spark):
+    rows = [(1, 1, 0.9), (1, 1, 0.4), (1, 0, 0.4), (1, 0, 0.1), (1, None, 0.5), (2, None, 0.5), (3, 1, 0.5), (3, 1, 0.2)]
+    scored = spark.createDataFrame(rows, "upload_id long, label int, reviewer_proba double")
+    assert sorted(map(tuple, followup.ranking_quality(scored).collect())) == [(1, 4, 2, 0.875), (2, 0, 0, None), (3, 2, 2, None)]
+
+
+def test_drift_covers_every_scored_upload(spark, tiny_dir, workdir):
+    got = followup.reviewer_model_drift(spark, tiny_dir, workdir).collect()
+    assert all(r.upload_id > r.trained_on and r.flagged <= r.labelled and (r.auc is None or 0 <= r.auc <= 1) for r in got)
