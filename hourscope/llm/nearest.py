@@ -111,7 +111,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     index = stored(rows.select("id", "value").mapInArrow(blocks(BLOCK_VECTORS, True), f"{base}, bits binary, scale binary, error binary")
                    .withColumn("block", F.monotonically_increasing_id()), "one-bit-index")
     asked = stored(rows.where("is_query").select("id", "value").mapInArrow(blocks(BLOCK_QUERIES, False), base), "query-blocks")
-    slots = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-index.count() // SLOT_BLOCKS))
+    # Block ids count up within each task that built them; taking the tasks in turn numbers the blocks almost without gaps.
+    task, within = F.shiftright("block", 33), F.col("block").bitwiseAND((1 << 33) - 1)
+    count, tasks = index.agg(F.count(F.lit(1)), F.coalesce(F.max(task), F.lit(0)) + 1).first()
+    slots = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-count // SLOT_BLOCKS))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every slot's vectors come first and wait for the queries."""
@@ -134,9 +137,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                     order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
                     yield pa.RecordBatch.from_pydict({"query_id": query[order], "vec_id": near[order], "score": score[order]})
 
-    dealt = index.withColumns({"slot": F.pmod(F.xxhash64("block"), F.lit(slots).cast("long")), "asks": F.lit(False)}).drop("block")
-    visits = asked.withColumns({"slot": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))), "asks": F.lit(True)})
-    meetings = dealt.unionByName(visits, allowMissingColumns=True).repartition(slots, "slot").sortWithinPartitions("slot", "asks")
+    dealt = index.withColumns({"slot": ((within * tasks + task) % slots).cast("int"), "asks": F.lit(False)}).drop("block")
+    visits = asked.withColumns({"slot": F.explode(F.sequence(F.lit(0), F.lit(slots - 1))), "asks": F.lit(True)})
+    meetings = dealt.unionByName(visits, allowMissingColumns=True).repartitionById(slots, "slot").sortWithinPartitions("slot", "asks")
     best = meetings.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
