@@ -6,14 +6,16 @@ model kind is chosen from the label counts.
 
 Logistic regression is fitted for all uploads at once with Newton's method.
 Each iteration is one pass over the labelled rows: every task adds up its
-rows' gradient and Hessian per upload in NumPy (``mapInPandas``), the partial
-sums are added per upload, and the Newton step is solved per upload on that
-small table.  Only the coefficient table (one row per upload) crosses
-iterations, and it is checkpointed each time to keep the lineage short.
+rows' gradient and Hessian per upload in NumPy, and one task per upload adds
+these sums (one small matrix for each task) and solves the Newton step.  Only
+the coefficient table (one row per upload) crosses iterations, and it is
+checkpointed each time to keep the lineage short.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -75,11 +77,11 @@ def design_matrix(features: DataFrame, cols: list[str] = REVIEWER_FEATURES) -> D
 
 
 _PARTIAL = StructType([StructField("upload_id", LongType()), StructField("g", ArrayType(DoubleType())),
-                       StructField("h", ArrayType(DoubleType())), StructField("loss", DoubleType())])
+                       StructField("h", ArrayType(DoubleType())), StructField("beta", ArrayType(DoubleType()))])
 
 
 def _partial_sums(batches):
-    """Per task and upload: weighted gradient, Hessian and loss of the logistic loss."""
+    """Per task and upload: weighted gradient and Hessian of the logistic loss, and the coefficients they belong to."""
     acc: dict[int, list] = {}
     for pdf in batches:
         for upload, grp in pdf.groupby("upload_id"):
@@ -91,34 +93,26 @@ def _partial_sums(batches):
             s = 1.0 / (1.0 + np.exp(-eta))
             g = z.T @ (w * (s - y))
             h = (z * (w * s * (1.0 - s))[:, None]).T @ z
-            loss = float(np.sum(w * (np.logaddexp(0.0, eta) - y * eta)))
             if upload in acc:
                 acc[upload][0] += g
                 acc[upload][1] += h
-                acc[upload][2] += loss
             else:
-                acc[upload] = [g, h, loss]
+                acc[upload] = [g, h, beta]
     if acc:
         yield pd.DataFrame({"upload_id": list(acc), "g": [v[0].tolist() for v in acc.values()],
                             "h": [v[1].ravel().tolist() for v in acc.values()],
-                            "loss": [v[2] for v in acc.values()]})
-
-
-def _newton_step(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Solve one Newton step per upload; the L2 penalty 1/2 |beta|^2 leaves the intercept free."""
-    out = []
-    for row in pdf.itertuples(index=False):
-        beta = np.array(row.beta, dtype="float64")
-        d = beta.size
-        g = np.array(row.g, dtype="float64")
-        h = np.array(row.h, dtype="float64").reshape(d, d)
-        pen = np.ones(d)
-        pen[-1] = 0.0
-        g = g + pen * beta
-        h = h + np.diag(pen)
-        step = np.linalg.solve(h + 1e-12 * np.eye(d), g)
-        out.append((row.upload_id, (beta - step).tolist(), float(np.max(np.abs(step)))))
-    return pd.DataFrame(out, columns=["upload_id", "beta", "change"])
+                            "beta": [v[2].tolist() for v in acc.values()]})
+
+
+def _newton_step(parts: pd.DataFrame) -> pd.DataFrame:
+    """Add an upload's partial sums and solve its Newton step; the L2 penalty 1/2 |beta|^2 leaves the intercept free."""
+    beta = np.array(parts["beta"].iloc[0], dtype="float64")
+    pen = np.ones(beta.size)
+    pen[-1] = 0.0
+    g = np.sum(parts["g"].tolist(), axis=0) + pen * beta
+    h = np.sum(parts["h"].tolist(), axis=0).reshape(beta.size, beta.size) + np.diag(pen)
+    step = np.linalg.solve(h + 1e-12 * np.eye(beta.size), g)
+    return pd.DataFrame({"upload_id": parts["upload_id"].iloc[:1], "beta": [(beta - step).tolist()], "change": [float(np.max(np.abs(step)))]})
 
 
 def fit_logistic(rows: DataFrame, max_iter: int = 30, tol: float = 1e-9) -> DataFrame:
@@ -140,17 +134,13 @@ def fit_logistic(rows: DataFrame, max_iter: int = 30, tol: float = 1e-9) -> Data
     step_schema = "upload_id long, beta array<double>, change double"
     for _ in range(max_iter):
         parts = weighted.join(beta, "upload_id").mapInPandas(_partial_sums, _PARTIAL)
-        summed = parts.groupBy("upload_id").agg(
-            F.aggregate(F.collect_list("g"), F.array_repeat(F.lit(0.0), dim),
-                        lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("g"),
-            F.aggregate(F.collect_list("h"), F.array_repeat(F.lit(0.0), dim * dim),
-                        lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("h"))
-        new = summed.join(beta, "upload_id").groupBy("upload_id").applyInPandas(_newton_step, step_schema)
-        new = cut_lineage(new)
+        new = cut_lineage(parts.groupBy("upload_id").applyInPandas(_newton_step, step_schema))
         beta = new.select("upload_id", "beta")
         change = new.agg(F.max("change")).first()[0]
         if change is None or change < tol:
             break
+    else:
+        warnings.warn(f"the reviewer model still moved by {change:.2g} after {max_iter} steps")
     return beta
 
 

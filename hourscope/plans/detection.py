@@ -103,8 +103,7 @@ def reviewer_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation-forest anomaly score and flag per entry over nine workload features, fitted per upload."""
-    pts = cut_lineage(detectors.points(feature_table(spark, data_dir, detectors.FOREST_FEATURES),
-                                       detectors.FOREST_FEATURES))
+    pts = detectors.points(feature_table(spark, data_dir, detectors.FOREST_FEATURES), detectors.FOREST_FEATURES)
     return forest.isolation_forest(pts)
 
 

@@ -123,6 +123,14 @@ def test_isolation_forest_finds_planted_outliers(spark, cloud):
     assert got.if_flag.any()
 
 
+def test_forest_does_not_depend_on_the_split_of_rows(spark, cloud):
+    df, _ = cloud
+    few = df.where("upload_id = 2 AND row_index < 4").withColumn("upload_id", F.lit(3).cast("long"))
+    one, other = (sorted(map(tuple, forest.isolation_forest(df.union(few).repartition(n, "row_index"), max_samples=64).collect())) for n in (1, 5))
+    assert len(one) == len(other) == 424 and np.allclose([r[2] for r in one], [r[2] for r in other])
+    assert {r[2:] for r in one if r[0] == 3} == {(0.0, False)}
+
+
 def test_logistic_reaches_the_penalised_optimum(spark):
     rng = np.random.default_rng(11)
     n, dim = 400, 3

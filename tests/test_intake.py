@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from hourscope.plans import ingest, reports, workload
 
 
@@ -33,6 +35,17 @@ def test_waiting_files_are_mapped_by_content(spark, workdir):
         assert spark.read.parquet(f"{out}/entries").count() == 20
 
 
+def test_no_readable_date_is_lost(spark):
+    """Made-up files: one mixes two layouts, in one only the month column tells day from month, one holds junk."""
+    cells = [(1, "2024-03-04", "March 2024", "2024-03-04"), (1, "2024-03-05", "", "2024-03-05"), (1, "2024-03-06", "", "2024-03-06"),
+             (1, "7/3/2024", "Mar 2024", "2024-03-07"), (1, "8/3/2024", "", "2024-03-08"), (1, "45360", "", "2024-03-09"), (1, "TBC", "March 2024", None),
+             (2, "1/2/2024", "February 2024", "2024-02-01"), (2, "3/2/2024", "", "2024-02-03"), (3, "1/2/2024", "", "2024-01-02"), (4, "??", "", None)]
+    lines = spark.createDataFrame(cells, "upload_id long, date string, month string, expected string").withColumn("row_index", F.lit(0))
+    blank = {c: F.lit("") for c in ("department", "employee", "client", "product", "task", "notes", "hours", "review")}
+    typed = ingest.typed_lines(lines.withColumns(blank).withColumn("task", F.col("expected")))
+    assert [(str(r.work_date) if r.work_date else None) for r in typed.collect()] == [r.task for r in typed.collect()]
+
+
 def test_written_tables_hold_every_row_once_after_a_rerun(spark, tiny_dir, workdir):
     jobs = {"clean": (workload.clean_entries, "clean/entries"), "findings": (reports.findings_import, "findings"),
             "summaries": (reports.summaries_import, "summaries"), "status": (reports.upload_status_ledger, "status/state")}
