@@ -59,3 +59,13 @@ def test_written_tables_hold_every_row_once_after_a_rerun(spark, tiny_dir, workd
         rows = [job(spark, tiny_dir, os.path.join(workdir, "sheets")).count() for _ in range(2)]
         written = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(os.path.join(workdir, "sheets", sheet))
         assert written.count() == rows[0] == rows[1]
+
+
+def test_files_are_ingested_with_their_load_status(spark, tiny_dir, workdir):
+    for _ in range(2):
+        entries = {r.upload_id: r["count"] for r in ingest.ingest_timesheet_files(spark, tiny_dir, workdir).groupBy("upload_id").count().collect()}
+        status = spark.read.parquet(os.path.join(workdir, "status")).collect()
+        assert {r.upload_id: r.entries for r in status if r.status == "loaded"} == entries
+        assert all(r.reason and r.message for r in status if r.status == "failed")
+        assert len(status) == len({r.upload_id for r in status}) > len(entries) > 0
+        assert spark.read.parquet(os.path.join(workdir, "entries")).count() == sum(entries.values())
