@@ -9,19 +9,9 @@ the Spark application ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from hourscope.session import scratch_path
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder name on shared storage, removed with all it holds when the application ends."""
-    path = scratch_path(spark, name)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-    return path
+from hourscope.session import shared_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
