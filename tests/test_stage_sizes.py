@@ -6,6 +6,8 @@ import re
 from pyspark.sql import functions as F
 
 from hourscope.operators import cleaning
+from hourscope.operators.daily import daily_rollup
+from hourscope.operators.entry_stats import CLAIM, claim_counts, with_claim_counts
 from hourscope.session import cut_lineage
 
 
@@ -29,6 +31,30 @@ def test_unread_notes_are_not_shuffled(spark):
     assert sorted(map(tuple, hours.collect())) == [(1, 0, 8.0), (1, 1, 8.0), (1, 2, 8.0)]
 
 
+def plan_of(df):
+    """The physical plan as text; what runs last comes first."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_lines_are_dropped_after_one_shuffle_of_blocks(spark):
+    plan = plan_of(cleaning.clean_entries(cut_lineage(lines(spark))))
+    assert plan.count("Exchange") == 1 and plan.index("partial_first") < plan.index("Exchange")
+
+
+def test_days_are_added_up_after_the_shuffle(spark):
+    plan = plan_of(daily_rollup(cut_lineage(cleaning.clean_entries(lines(spark)))))
+    assert plan.count("Exchange") == 1 and plan.index("partial_collect_set") < plan.index("Exchange")
+
+
+def test_claims_are_counted_beside_their_entries_in_one_shuffle(spark):
+    entries = cut_lineage(cleaning.clean_entries(lines(spark)).withColumn("hours", F.when(F.col("row_index") == 2, 4.0).otherwise(F.col("hours"))))
+    counted = with_claim_counts(entries)
+    assert plan_of(counted).count("Exchange") == 1
+    assert sorted((r.row_index, r.copies, r.task_entries) for r in counted.collect()) == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
+    joined = entries.join(claim_counts(entries), CLAIM).select("row_index", "copies", "task_entries")
+    assert sorted(map(tuple, joined.collect())) == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
+
+
 def test_clean_and_dropped_lines_are_written(spark, workdir):
     raw = lines(spark).withColumn("employee", F.when(F.col("row_index") != 2, F.col("employee")))
     cleaning.write_clean_entries(raw, f"{workdir}/entries", f"{workdir}/dropped")
