@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourscope.operators import cleaning
 from hourscope.operators.daily import daily_rollup
 from hourscope.operators.entry_stats import CLAIM, claim_counts, with_claim_counts
+from hourscope.plans import detection
 from hourscope.session import cut_lineage
 
 
@@ -55,6 +56,13 @@ def test_claims_are_counted_beside_their_entries_in_one_shuffle(spark):
     assert sorted(map(tuple, joined.collect())) == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
 
 
+def test_encoding_reads_stored_entries(spark, workdir):
+    lines(spark).write.parquet(f"{workdir}/timesheet_entries.parquet")
+    for job in (detection.target_encode,):
+        out = job(spark, workdir)
+        assert out.count() == 3 and not any("timesheet_entries" in path for path in out.inputFiles())
+
+
 def test_clean_and_dropped_lines_are_written(spark, workdir):
     raw = lines(spark).withColumn("employee", F.when(F.col("row_index") != 2, F.col("employee")))
     cleaning.write_clean_entries(raw, f"{workdir}/entries", f"{workdir}/dropped")
