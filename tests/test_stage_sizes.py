@@ -56,9 +56,9 @@ def test_claims_are_counted_beside_their_entries_in_one_shuffle(spark):
     assert sorted(map(tuple, joined.collect())) == [(0, 2, 3), (1, 2, 3), (2, 1, 3)]
 
 
-def test_encoding_reads_stored_entries(spark, workdir):
+def test_scaling_and_encoding_read_stored_entries(spark, workdir):
     lines(spark).write.parquet(f"{workdir}/timesheet_entries.parquet")
-    for job in (detection.target_encode,):
+    for job in (detection.standard_scale, detection.target_encode):
         out = job(spark, workdir)
         assert out.count() == 3 and not any("timesheet_entries" in path for path in out.inputFiles())
 
