@@ -27,6 +27,8 @@ ENGLISH = ["and", "of", "the", "to"]
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 #: Texts that the classifier learns from, at most.
 SAMPLE_DOCUMENTS = 8_000
+#: Bytes of text described at once; the arrays made for them take some fifty times as much.
+SLICE_BYTES = 1 << 20
 BUCKETS = 1 << 18
 PREFIX_BYTES = 4
 #: Standard deviations by which the bad texts' share of a word must differ before a scorer uses it.
@@ -158,7 +160,7 @@ class Scorer:
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The features of sampled texts (text, quality, toxic, text_hash), small enough to be learnt from in one place."""
-    for part in slices(batches, "text", 1 << 21):
+    for part in slices(batches, "text", SLICE_BYTES):
         x = Features.of(part.column(0))
         rows, buckets = x.present(np.ones(BUCKETS, bool))
         ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
@@ -224,7 +226,7 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, sample: int
     scorers = learn(rows, labels, sample, id_col)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, chances(scorers.value, part.column(1)))], ["id", "low_quality", "toxic"])
 
     return (rows.mapInArrow(rate, f"id {kind}, low_quality double, toxic double")
@@ -236,7 +238,7 @@ def drop_bad_documents(docs: DataFrame, labels: DataFrame | None = None, id_col:
     scorers = learn(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), labels, SAMPLE_DOCUMENTS, id_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text_col):
+        for part in slices(batches, text_col, SLICE_BYTES):
             low_quality, toxic = chances(scorers.value, part.column(part.schema.get_field_index(text_col)))
             yield part.filter(pa.array((low_quality < 0.5) & (toxic < 0.5)))
 
