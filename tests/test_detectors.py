@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hourscope.operators import detectors, forest, reviewer
+from hourscope.operators import detectors, forest, neighbors, reviewer
 from hourscope.operators.neighbors import exact_quantiles, knn
 from hourscope.operators.ranking import positions_within
 
@@ -152,3 +152,19 @@ def test_target_encoding_hand_case(spark):
     df = spark.createDataFrame(rows, "upload_id long, row_index long, task string, label int")
     got = {r.row_index: r.task_enc for r in reviewer.target_encode(df, ["task"]).collect()}
     assert np.isclose(got[0], 9.5 / 12) and np.isclose(got[2], 8.5 / 12) and np.isclose(got[4], 0.75)
+
+
+def test_close_blocks_are_sent_once_to_those_that_search_together(spark):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(1000, 3))
+    points = spark.createDataFrame([(1, i, v.tolist()) for i, v in enumerate(x)], "upload_id long, row_index long, x array<double>")
+    asking = points.selectExpr("*", "true known", "true ask", "double(null) reach")
+    blocks = neighbors.packed_blocks(asking, 3, 6, 32)
+    pairs = neighbors.matching_blocks(blocks, 3).cache()
+    assert neighbors.send_to_teams(pairs, blocks).count() * 2 < pairs.count()
+    got = {}
+    for r in knn(points, 5, block_size=32).orderBy("row_index", "rank").collect():
+        got.setdefault(r.row_index, []).append(r.neighbor_row_index)
+    distances = ((x[:, None] - x[None]) ** 2).sum(2)
+    np.fill_diagonal(distances, np.inf)
+    assert got == {i: near[:5].tolist() for i, near in enumerate(distances.argsort(1))}

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from hourscope.operators import cleaning
 from hourscope.operators.daily import daily_rollup
 from hourscope.operators.entry_stats import CLAIM, claim_counts, with_claim_counts
 from hourscope.plans import detection
-from hourscope.session import cut_lineage
+from hourscope.session import cut_lineage, settled
 
 
 def lines(spark):
@@ -25,6 +26,37 @@ def test_stored_stage_is_compressed(spark):
     assert stage.count() == rows and 0 < size < rows * 20
 
 
+def shuffle_files(spark):
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_a_stored_stage_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    stage = cut_lineage(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):  # removed in the background
+        if not (left := shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left and stage.count() == 7
+
+
+def test_settled_result_outlives_the_stages_before_it(spark):
+    made = []
+
+    def build():
+        made.append(cut_lineage(spark.range(5)))
+        inner = settled(lambda: made[0].withColumn("twice", F.col("id") * 2))
+        made.append(inner)
+        return inner.where("id > 2")
+
+    outside = cut_lineage(spark.range(3))
+    result = settled(build)
+    folders = [os.path.dirname(re.sub("^file:/+", "/", stage.inputFiles()[0])) for stage in (*made, result, outside)]
+    assert [os.path.exists(folder) for folder in folders] == [False, False, True, True]
+    assert sorted(map(tuple, result.collect())) == [(3, 6), (4, 8)] and outside.count() == 3
+
+
 def test_unread_notes_are_not_shuffled(spark):
     hours = cleaning.clean_entries(lines(spark)).select("upload_id", "row_index", "hours")
     plan = hours._jdf.queryExecution().optimizedPlan().toString()
