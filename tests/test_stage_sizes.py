@@ -10,6 +10,7 @@ from hourscope.operators import cleaning
 from hourscope.operators.daily import daily_rollup
 from hourscope.operators.entry_stats import CLAIM, claim_counts, with_claim_counts
 from hourscope.plans import detection
+from hourscope.plans.features import entry_features
 from hourscope.session import cut_lineage, settled
 
 
@@ -57,6 +58,15 @@ def test_settled_result_outlives_the_stages_before_it(spark):
     assert sorted(map(tuple, result.collect())) == [(3, 6), (4, 8)] and outside.count() == 3
 
 
+def test_features_keep_only_the_stages_that_they_read(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    stages = lambda: {name for _, folders, _ in os.walk(shared) for name in folders if name.startswith("stage-")}
+    before = stages()
+    features = entry_features(cleaning.clean_entries(lines(spark)))
+    read = {os.path.basename(os.path.dirname(path)) for path in features.inputFiles()}
+    assert stages() - before == read and len(read) == 2 and features.count() == 3
+
+
 def test_unread_notes_are_not_shuffled(spark):
     hours = cleaning.clean_entries(lines(spark)).select("upload_id", "row_index", "hours")
     plan = hours._jdf.queryExecution().optimizedPlan().toString()
